@@ -87,17 +87,23 @@ def decode_json(messages: DataFrame, fields: list[tuple[str, T.DataType]],
     names = [n for n, _ in fields] + [a for a in alt_names.values()]
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names]
                           + [T.StructField(_CORRUPT, T.StringType(), True)])
-    j = F.from_json("value", schema, _JSON_OPTIONS)
+    # Fields are addressed by position: two spellings that differ only in case
+    # would be ambiguous to a case-insensitive analyzer.
+    positional = T.StructType([T.StructField(f"f{i}", T.StringType(), True)
+                               for i in range(len(schema.fields))])
+    j = F.from_json("value", schema, _JSON_OPTIONS).cast(positional)
+    slot = {n: f"f{i}" for i, n in enumerate(names)}
+    corrupt = f"f{len(names)}"
     keep = keep or ["msg_id"]
     parsed = messages.select(*keep, j.alias("_j"), "value")
     keep_names = parsed.columns[:len(keep)]
-    ok = (F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    ok = (F.col("_j").isNotNull() & F.col(f"_j.{corrupt}").isNull()
           & _is_object_text(F.col("value")))
     cols = []
     for name, dtype in fields:
-        c = _typed_field(F.col("_j"), name, dtype)
+        c = _typed_field(F.col("_j"), slot[name], dtype)
         if name in alt_names:
-            c = F.coalesce(c, _typed_field(F.col("_j"), alt_names[name], dtype))
+            c = F.coalesce(c, _typed_field(F.col("_j"), slot[alt_names[name]], dtype))
         cols.append(c.alias(name))
     return parsed.filter(ok).select(*keep_names, *cols)
 
