@@ -69,6 +69,13 @@ def day_from_parts(year, month, day) -> Column:
                                          F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
 
 
+def day_start_utc(date) -> Column:
+    """Midnight UTC at the start of a date."""
+    d = _col(date)
+    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0), F.lit(0),
+                            F.lit("UTC"))
+
+
 def ntz_to_utc(ts) -> Column:
     """Read a zone-less timestamp (as the metric tables store it) as a UTC instant."""
     return F.from_utc_timestamp(_col(ts).cast("timestamp"), F.current_timezone())

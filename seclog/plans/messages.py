@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from ..functions.times import ntz_to_utc
 from ..schemas import ALERT_FIELDS, IDS_FIELDS, LOGIN_FIELDS, TOPICS, WEB_FIELDS
 from ..session import run_dir
 from ..sources import messages
@@ -12,7 +15,14 @@ from ..tables import FEED_MESSAGES, read_table
 
 
 def _log(spark, root) -> DataFrame:
-    return read_table(spark, root, FEED_MESSAGES)
+    return utc_arrival(read_table(spark, root, FEED_MESSAGES))
+
+
+def utc_arrival(log: DataFrame) -> DataFrame:
+    """Arrival times stored without a zone are UTC instants."""
+    if isinstance(log.schema["ts"].dataType, T.TimestampNTZType):
+        return log.withColumn("ts", ntz_to_utc("ts"))
+    return log
 
 
 def read_feed_topics(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:

@@ -91,6 +91,11 @@ class FileServingStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{table}")
 
+    def append_batch(self, df: DataFrame, table: str, key: str) -> None:
+        """Write one batch's rows under their own folder; writing the same
+        batch again replaces them."""
+        df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={key}")
+
     # -- counters
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -127,6 +132,15 @@ class FileServingStore:
         daily.write.mode("overwrite").parquet(f"{d}/day_metrics")
         ledger.write.mode("overwrite").parquet(f"{d}/{LEDGER}")
 
+    def ensure_counters(self) -> None:
+        """Start empty counters unless some are already committed."""
+        if self._versions():
+            return
+        metrics = ", ".join(f"{m} bigint" for m in METRICS)
+        self.init_counters(
+            self.spark.createDataFrame([], f"business_sys string, time_hour timestamp, {metrics}"),
+            self.spark.createDataFrame([], f"business_sys string, time_day date, {metrics}"))
+
     def init_counters(self, hourly: DataFrame, daily: DataFrame) -> None:
         """Start the counters from existing hourly and daily tables."""
         empty = self.spark.createDataFrame([], "batch_id string")
@@ -158,6 +172,20 @@ class JdbcServingStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.db.url, table, properties=self.db.properties())
 
+    def append_batch(self, df: DataFrame, table: str, key: str) -> None:
+        """Insert one batch's rows and record its key in one transaction; a key
+        already in the ledger inserts nothing."""
+        stage = f"stage_rows_{uuid.uuid4().hex[:12]}"
+        append_jdbc(df, self.db, stage)
+        bid = "'" + (table + ":" + key).replace("'", "''") + "'"
+        execute_statements(self.spark, self.db, [
+            f"INSERT INTO {table} SELECT * FROM {stage} WHERE NOT EXISTS "
+            f"(SELECT 1 FROM {LEDGER} WHERE batch_id = {bid})",
+            f"INSERT INTO {LEDGER} (batch_id) SELECT {bid} FROM (VALUES (1)) v(x) WHERE NOT EXISTS "
+            f"(SELECT 1 FROM {LEDGER} WHERE batch_id = {bid})",
+            f"DROP TABLE {stage}",
+        ])
+
     def apply_batch(self, hourly_deltas: DataFrame, daily_deltas: DataFrame, system: str,
                     batch_id: str) -> bool:
         """Stage the deltas, then merge both grains and record the batch id in one

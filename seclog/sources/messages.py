@@ -72,16 +72,14 @@ def _typed_field(j: Column, name: str, dtype: T.DataType) -> Column:
     return raw
 
 
-def decode_json(messages: DataFrame, fields: list[tuple[str, T.DataType]],
-                keep: list | None = None, alt_names: dict[str, str] | None = None) -> DataFrame:
-    """Decode ``value`` into typed columns.
+def parse_fields(messages: DataFrame, fields: list[tuple[str, T.DataType]],
+                 keep: list | None = None, alt_names: dict[str, str] | None = None) -> DataFrame:
+    """Parse ``value`` into typed columns plus ``_decoded`` (is it one JSON object?).
 
     Field names match case-sensitively; string fields keep the text as sent;
     numeric fields take a number, or text that reads exactly as one, else
-    NULL; missing fields are NULL and extra fields are dropped. Values that are
-    not one JSON object give no row (see :func:`quarantine`).
-    ``alt_names`` maps a field to a second spelling used when the first is
-    absent.
+    NULL; missing fields are NULL and extra fields are dropped. ``alt_names``
+    maps a field to a second spelling used when the first is absent.
     """
     alt_names = alt_names or {}
     names = [n for n, _ in fields] + [a for a in alt_names.values()]
@@ -104,8 +102,16 @@ def decode_json(messages: DataFrame, fields: list[tuple[str, T.DataType]],
         c = _typed_field(F.col("_j"), slot[name], dtype)
         if name in alt_names:
             c = F.coalesce(c, _typed_field(F.col("_j"), slot[alt_names[name]], dtype))
-        cols.append(c.alias(name))
-    return parsed.filter(ok).select(*keep_names, *cols)
+        cols.append(F.when(ok, c).alias(name))
+    return parsed.select(*keep_names, *cols, F.coalesce(ok, F.lit(False)).alias("_decoded"))
+
+
+def decode_json(messages: DataFrame, fields: list[tuple[str, T.DataType]],
+                keep: list | None = None, alt_names: dict[str, str] | None = None) -> DataFrame:
+    """Decode ``value`` into typed columns (see :func:`parse_fields`). Values
+    that are not one JSON object give no row (see :func:`quarantine`)."""
+    parsed = parse_fields(messages, fields, keep, alt_names)
+    return parsed.filter(F.col("_decoded")).drop("_decoded")
 
 
 def decode_web(messages: DataFrame) -> DataFrame:
