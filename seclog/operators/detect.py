@@ -38,13 +38,15 @@ def classify_batch_order(web: DataFrame, col: str = "requestpage", rules=None) -
 def order_disagreements(web: DataFrame, col: str = "requestpage", rules=None) -> DataFrame:
     """Count requests per (stream label, batch label) pair where the two differ.
 
-    One scan, one partial/final aggregation on a handful of label pairs.
+    One scan and one partial/final aggregation on at most 64 label pairs; the
+    equal pairs are dropped after aggregating, so each request is classified
+    once in each order.
     """
     labelled = web.select(classify(col, STREAM_ORDER, rules).alias("stream_label"),
                           classify(col, BATCH_ORDER, rules).alias("batch_label"))
-    return (labelled.filter(F.col("stream_label") != F.col("batch_label"))
-            .groupBy("stream_label", "batch_label")
-            .agg(F.count(F.lit(1)).alias("requests")))
+    return (labelled.groupBy("stream_label", "batch_label")
+            .agg(F.count(F.lit(1)).alias("requests"))
+            .filter(F.col("stream_label") != F.col("batch_label")))
 
 
 def family_overlap(web: DataFrame, col: str = "requestpage", rules=None) -> DataFrame:
@@ -66,11 +68,16 @@ def family_overlap(web: DataFrame, col: str = "requestpage", rules=None) -> Data
 
 
 def attacks_by_source(web: DataFrame, rules=None) -> DataFrame:
-    """Detected web attacks per (source address, family), with first/last time seen."""
-    events = (web.select("srcip",
-                         classify("requestpage", STREAM_ORDER, rules).alias("attack_type"),
-                         parse_event_time("collecttime").alias("t"))
-              .filter(F.col("attack_type") != NOTHING))
+    """Detected web attacks per (source address, family), with first/last time seen.
+
+    Unlabelled requests are grouped too and their groups dropped after the
+    partial/final aggregation, so each request is classified once; a scanner
+    holding a tenth of all rows is combined map-side before the shuffle.
+    """
+    events = web.select("srcip",
+                        classify("requestpage", STREAM_ORDER, rules).alias("attack_type"),
+                        parse_event_time("collecttime").alias("t"))
     return (events.groupBy("srcip", "attack_type")
             .agg(F.count(F.lit(1)).alias("attacks"), F.min("t").alias("first_seen"),
-                 F.max("t").alias("last_seen")))
+                 F.max("t").alias("last_seen"))
+            .filter(F.col("attack_type") != NOTHING))

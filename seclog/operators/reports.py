@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ..functions.signatures import BATCH_ORDER, NOTHING, classify
 from ..functions.times import parse_event_time, utc_date, utc_hour_label
 from ..schemas import METRICS
 
@@ -30,6 +31,8 @@ HORIZONS = [
 GEO_HORIZONS = [("24hours_count", "24 hours"), ("7days_count", "7 days"),
                 ("30day_count", "30 days")]
 EVENT_COLUMNS = ["attack_type", "event_time", "country_code", "country_name"]
+# Flag on web events that no signature family matched; see web_events().
+UNLABELLED = "_unlabelled"
 
 
 def _interval(text: str) -> Column:
@@ -59,8 +62,36 @@ def event_time_of(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("timestamp")
 
 
-def report_events(attacks: DataFrame | None, web_extract: DataFrame | None = None) -> DataFrame:
-    """Bag union of warehouse attacks and batch-detected web attacks as events."""
+def resolve_as_of(spark, as_of) -> str | None:
+    """Evaluate a report time once (e.g. a scalar subquery) into UTC text, so
+    every report of a run shares it and plans carry literal cut-offs."""
+    col = as_of_column(as_of)
+    text = F.date_format(F.to_utc_timestamp(col, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    return spark.range(1).select(text).first()[0]
+
+
+def web_events(web: DataFrame, rules=None) -> DataFrame:
+    """Every web request as a batch-order event, flagged when no family matched.
+
+    Aggregating reports group on the flag and drop the flagged groups after
+    aggregating, so the classifier runs once per request and unlabelled
+    requests collapse into a few partial rows before the shuffle.
+    """
+    labelled = web.select(classify("requestpage", BATCH_ORDER, rules).alias("attack_type"),
+                          parse_event_time("collecttime").alias("event_time"),
+                          F.col("destcountrycode").alias("country_code"),
+                          F.col("destcountry").alias("country_name"))
+    return labelled.withColumn(UNLABELLED, F.col("attack_type") == NOTHING)
+
+
+def report_events(attacks: DataFrame | None, web_extract: DataFrame | None = None,
+                  web: DataFrame | None = None) -> DataFrame:
+    """Bag union of warehouse attacks and batch-detected web attacks as events.
+
+    Pass either ``web_extract`` (already filtered to detected attacks) or
+    ``web``, the flagged output of :func:`web_events`, which only the report
+    aggregations below accept.
+    """
     parts = []
     if attacks is not None:
         parts.append(attacks.select(
@@ -72,12 +103,23 @@ def report_events(attacks: DataFrame | None, web_extract: DataFrame | None = Non
         parts.append(web_extract.select(
             "attack_type", event_time_of(web_extract, "collecttime").alias("event_time"),
             "country_code", "country_name"))
+    if web is not None:
+        parts = [p.withColumn(UNLABELLED, F.lit(False)) for p in parts] + [web]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _aggregate(events: DataFrame, keys: list, *aggs) -> DataFrame:
+    """Group and aggregate; flagged (unlabelled) web events are dropped after
+    the aggregation."""
+    if UNLABELLED not in events.columns:
+        return events.groupBy(*keys).agg(*aggs)
+    return (events.groupBy(*keys, UNLABELLED).agg(*aggs)
+            .filter(~F.col(UNLABELLED)).drop(UNLABELLED))
+
+
 def latest_event_time(*times: DataFrame) -> Column:
     """Default report time: the latest valid event time in the given
     single-column DataFrames, as a scalar subquery evaluated once."""
@@ -98,8 +140,8 @@ def horizon_counts(events: DataFrame, as_of) -> DataFrame:
     NULL is a group value; a group whose times are all NULL appears with zeros.
     """
     a = as_of_column(as_of)
-    return (events.groupBy("attack_type", "country_code", "country_name")
-            .agg(*_horizon_aggs(a, HORIZONS), F.count("event_time").alias("history_count")))
+    return _aggregate(events, ["attack_type", "country_code", "country_name"],
+                      *_horizon_aggs(a, HORIZONS), F.count("event_time").alias("history_count"))
 
 
 def _run_id(as_of: Column) -> Column:
@@ -109,7 +151,7 @@ def _run_id(as_of: Column) -> Column:
 def geo_distribution(events: DataFrame, as_of) -> DataFrame:
     """Events per destination country over the last day, week and thirty days."""
     a = as_of_column(as_of)
-    agg = events.groupBy("country_code", "country_name").agg(*_horizon_aggs(a, GEO_HORIZONS))
+    agg = _aggregate(events, ["country_code", "country_name"], *_horizon_aggs(a, GEO_HORIZONS))
     return agg.select(_run_id(a).alias("id"), "country_code", "country_name",
                       *[n for n, _ in GEO_HORIZONS])
 
@@ -134,11 +176,18 @@ def type_stats(events: DataFrame, as_of) -> DataFrame:
     """Events per attack type over the six horizons; ``id`` is the report time
     in epoch seconds."""
     a = as_of_column(as_of)
-    agg = events.groupBy("attack_type").agg(*_horizon_aggs(a, HORIZONS),
-                                            F.count("event_time").alias("history_count"))
+    agg = _aggregate(events, ["attack_type"], *_horizon_aggs(a, HORIZONS),
+                     F.count("event_time").alias("history_count"))
     return agg.select(*_type_columns(a))
 
 
+def type_horizons(events: DataFrame, as_of) -> DataFrame:
+    """Events per attack type over the six horizons, without report columns."""
+    a = as_of_column(as_of)
+    return _aggregate(events, ["attack_type"], *_horizon_aggs(a, HORIZONS),
+                      F.count("event_time").alias("history_count"))
+
+
 def type_from_horizons(horizons: DataFrame, as_of) -> DataFrame:
     """The type report rolled up from :func:`horizon_counts` output."""
     a = as_of_column(as_of)
@@ -157,8 +206,8 @@ def _metric_row(period: Column, count: Column) -> list[Column]:
 def daily_report(events: DataFrame) -> DataFrame:
     """Events per UTC calendar day over all history. Events without a time
     form one extra row with a NULL day and zero counts."""
-    agg = (events.groupBy(utc_date("event_time").alias("time_day"))
-           .agg(F.count("event_time").alias("_n")))
+    agg = _aggregate(events, [utc_date("event_time").alias("time_day")],
+                     F.count("event_time").alias("_n"))
     return agg.select(*_metric_row(F.col("time_day"), F.col("_n")))
 
 
@@ -166,16 +215,16 @@ def hourly_report(events: DataFrame, as_of) -> DataFrame:
     """Events per hour over the last 24 hours, labelled ``yyyy-MM-dd HH:00``."""
     a = as_of_column(as_of)
     recent = events.filter(F.col("event_time") > a - _interval("24 hours"))
-    agg = (recent.groupBy(utc_hour_label("event_time").alias("time_hour"))
-           .agg(F.count(F.lit(1)).alias("_n")))
+    agg = _aggregate(recent, [utc_hour_label("event_time").alias("time_hour")],
+                     F.count(F.lit(1)).alias("_n"))
     return agg.select(*_metric_row(F.col("time_hour"), F.col("_n")))
 
 
 def daily_by_type(events: DataFrame) -> DataFrame:
     """Events per (UTC day, attack type); events without a time are left out."""
-    return (events.filter(F.col("event_time").isNotNull())
-            .groupBy(utc_date("event_time").alias("day"), "attack_type")
-            .agg(F.count(F.lit(1)).alias("attacks")))
+    return _aggregate(events.filter(F.col("event_time").isNotNull()),
+                      [utc_date("event_time").alias("day"), "attack_type"],
+                      F.count(F.lit(1)).alias("attacks"))
 
 
 def by_source_country_day(attacks: DataFrame) -> DataFrame:

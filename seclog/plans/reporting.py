@@ -30,24 +30,27 @@ def _times(df: DataFrame, col: str) -> DataFrame:
     return df.select(parse_event_time(col).alias("t"))
 
 
-def default_as_of(spark: SparkSession, root: str, attacks: bool = True, web: bool = True) -> Column:
-    """Latest valid event time of the attack table and/or the web requests."""
+def default_as_of(spark: SparkSession, root: str, attacks: bool = True, web: bool = True) -> str | None:
+    """Latest valid event time of the attack table and/or the web requests,
+    evaluated once (a scan of the time columns only) into UTC text."""
     parts = []
     if attacks:
         parts.append(_times(_attacks(spark, root), "attack_time"))
     if web:
         parts.append(_times(_web(spark, root), "collecttime"))
-    return reports.latest_event_time(*parts)
+    return reports.resolve_as_of(spark, reports.latest_event_time(*parts))
 
 
 def _events(spark, root) -> DataFrame:
-    return reports.report_events(_attacks(spark, root),
-                                 records.web_attack_extract(_web(spark, root)))
+    """Events for the aggregating reports: unlabelled web requests are flagged
+    and dropped after aggregation, so each request is classified once."""
+    return reports.report_events(_attacks(spark, root), web=reports.web_events(_web(spark, root)))
 
 
 def report_events(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse attacks plus batch-detected web attacks, one row per event."""
-    return _events(spark, root)
+    return reports.report_events(_attacks(spark, root),
+                                 records.web_attack_extract(_web(spark, root)))
 
 
 def horizon_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -59,10 +62,7 @@ def horizon_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def web_attack_horizons(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Web attacks per family over the last 5 minutes, hour, day, week, month and ever."""
     a = as_of if as_of is not None else default_as_of(spark, root, attacks=False)
-    events = reports.report_events(None, records.web_attack_extract(_web(spark, root)))
-    h = reports.horizon_counts(events, a)
-    cols = [n for n, _ in reports.HORIZONS] + ["history_count"]
-    return h.groupBy("attack_type").agg(*[F.sum(c).alias(c) for c in cols])
+    return reports.type_horizons(reports.web_events(_web(spark, root)), a)
 
 
 def geo_distribution(spark: SparkSession, root: str, as_of=None) -> DataFrame:

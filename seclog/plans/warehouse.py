@@ -72,13 +72,6 @@ def _overwrite_text(spark: SparkSession, df: DataFrame, database: str, location:
     return scan_delimited(spark, f"{location}/{table}", _schema(TEXT_TABLES[table]))
 
 
-def _resolve_as_of(spark: SparkSession, as_of) -> str:
-    """Evaluate the report time once, as UTC text, so every report shares it."""
-    col = reports.as_of_column(as_of)
-    text = F.date_format(F.to_utc_timestamp(col, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
-    return spark.range(1).select(text).first()[0]
-
-
 def refresh_reports(spark: SparkSession, root: str, as_of=None, database: str | None = None,
                     location: str | None = None) -> DataFrame:
     """Rebuild the web extract and the horizon, geography, type, hourly and daily reports.
@@ -91,7 +84,7 @@ def refresh_reports(spark: SparkSession, root: str, as_of=None, database: str |
     location = location or run_dir(spark, "reports")
     database = database or f"seclog_reports_{uuid.uuid4().hex[:12]}"
     create_report_tables(spark, database, location)
-    a = _resolve_as_of(spark, as_of if as_of is not None else default_as_of(spark, root))
+    a = reports.resolve_as_of(spark, as_of if as_of is not None else default_as_of(spark, root))
     extract_path = f"{location}/web_middle_attack"
     records.web_attack_extract(read_table(spark, root, WEB_REQUESTS)).write.mode(
         "overwrite").parquet(extract_path)
