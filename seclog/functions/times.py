@@ -5,9 +5,9 @@ year and one or two digits for every other field, nothing before or after.
 Such text is read as a UTC instant. Anything else (padding spaces, junk,
 epoch digits, impossible dates such as February 30 or second 60) gives NULL.
 
-The parser is a regular expression plus ``try_make_timestamp(..., 'UTC')``, so
-it runs inside whole-stage code generation and does not depend on the
-session time zone.
+The parser is one regular-expression test plus a cast with an explicit UTC
+zone, so it runs inside whole-stage code generation and does not depend on
+the session time zone.
 """
 
 from __future__ import annotations
@@ -27,16 +27,14 @@ def _col(c) -> Column:
 
 
 def parse_event_time(text) -> Column:
-    """Parse event-time text into a UTC ``timestamp``; NULL when it is not valid."""
-    t = _col(text)
-    ok = t.rlike(TIME_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(t, TIME_PATTERN, i)).try_cast("int")
+    """Parse event-time text into a UTC ``timestamp``; NULL when it is not valid.
 
-    y, mo, d, h, mi, s = (part(i) for i in range(1, 7))
-    ts = F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))
-    return F.when(ok & (h < 24) & (mi < 60) & (s < 60), ts)
+    The pattern guard enforces the exact shape; the text is then cast with an
+    explicit UTC zone suffix, which rejects impossible dates and times (month
+    13, February 30, hour 24, second 60) and ignores the session zone.
+    """
+    t = _col(text)
+    return F.when(t.rlike(TIME_PATTERN), F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 
 def utc_date(ts) -> Column:
