@@ -189,6 +189,21 @@ def classify(text, order: list[str], rules: dict[str, list[str]] | None = None,
     return out
 
 
+def classify_flags(flags: dict[str, Column], order: list[str], default: str = NOTHING) -> Column:
+    """Label from precomputed family flags (``family -> boolean column``).
+
+    Used when one request needs labels in both precedences: each family is
+    tested once and both orders read the flags.
+    """
+    expr = None
+    for family in order:
+        if family not in flags:
+            continue
+        c = flags[family]
+        expr = F.when(c, F.lit(family)) if expr is None else expr.when(c, F.lit(family))
+    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+
+
 def stream_label(text, rules=None) -> Column:
     return classify(text, STREAM_ORDER, rules)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.signatures import (BATCH_ORDER, FAMILIES, NOTHING, STREAM_ORDER, classify,
-                                    family_match)
+                                    classify_flags, family_match)
 from ..functions.times import parse_event_time
 
 
@@ -40,10 +40,14 @@ def order_disagreements(web: DataFrame, col: str = "requestpage", rules=None) ->
 
     One scan and one partial/final aggregation on at most 64 label pairs; the
     equal pairs are dropped after aggregating, so each request is classified
-    once in each order.
+    once: the seven family flags are computed in one projection and both
+    precedences read them.
     """
-    labelled = web.select(classify(col, STREAM_ORDER, rules).alias("stream_label"),
-                          classify(col, BATCH_ORDER, rules).alias("batch_label"))
+    families = [f for f, lits in (rules or FAMILIES).items() if lits]
+    flags = web.select(*[family_match(col, f, rules).alias(f"_f_{f}") for f in families])
+    cols = {f: F.col(f"_f_{f}") for f in families}
+    labelled = flags.select(classify_flags(cols, STREAM_ORDER).alias("stream_label"),
+                            classify_flags(cols, BATCH_ORDER).alias("batch_label"))
     return (labelled.groupBy("stream_label", "batch_label")
             .agg(F.count(F.lit(1)).alias("requests"))
             .filter(F.col("stream_label") != F.col("batch_label")))
