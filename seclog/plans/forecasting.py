@@ -136,3 +136,30 @@ e AS (SELECT business_sys, metric, v AS actual,
 SELECT business_sys, metric, count(*)::BIGINT AS tests, avg(err)::DOUBLE AS mean_abs_error,
   avg(CASE WHEN actual <> 0 THEN err / actual END)::DOUBLE AS mean_abs_pct_error
 FROM e GROUP BY business_sys, metric"""
+
+
+def hourly_forecast_from_serving(spark: SparkSession, db, source: str = "hourly_stat",
+                                 target: str = "prediction_hourly_stat",
+                                 metrics: list[str] = METRICS) -> DataFrame:
+    """Forecast from the serving database's hourly counters and append the
+    forecasts to its prediction table (``db`` is a ``JdbcTarget``). Only the
+    key, period and metric columns are fetched; the forecast runs in Spark."""
+    from ..sources.jdbc import append_jdbc
+    counters = spark.read.jdbc(db.url, source, properties=db.properties())
+    out = forecast.metric_forecasts(counters.select(*KEYS, "time_hour", *metrics), KEYS,
+                                    "time_hour", metrics)
+    append_jdbc(out, db, target)
+    return out
+
+
+def daily_forecast_from_table(spark: SparkSession, source: str = "dayly_stat",
+                              target: str = "prediction_dayly_stat",
+                              metrics: list[str] = METRICS) -> DataFrame:
+    """Forecast from a warehouse daily counter table and append the forecasts
+    to the warehouse daily prediction table."""
+    from ..sinks.tables import append_table
+    from ..sources.files import scan_table
+    counters = scan_table(spark, source, KEYS + ["time_day"] + metrics)
+    out = forecast.metric_forecasts(counters, KEYS, "time_day", metrics)
+    append_table(spark, out, target)
+    return spark.table(target)

@@ -58,3 +58,16 @@ def test_empty_series_gives_no_rows(spark):
 def test_latest_points_uses_window_group_limit(spark, small):
     plan = plans.latest_two_points(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_daily_forecast_between_catalog_tables(spark, small):
+    spark.read.parquet(f"{small}/day_metrics.parquet").write.mode("overwrite").saveAsTable("dayly_counters")
+    spark.sql("DROP TABLE IF EXISTS dayly_predictions")
+    spark.sql("CREATE TABLE dayly_predictions (id BIGINT, business_sys STRING, time_day DATE, "
+              "attack_type STRING, real_count BIGINT, predict_count BIGINT) USING parquet")
+    out = plans.daily_forecast_from_table(spark, "dayly_counters", "dayly_predictions")
+    direct = plans.daily_forecast(spark, small)
+    from tests.conftest import rows_of_spark
+    assert rows_of_spark(out) == rows_of_spark(direct)
+    plans.daily_forecast_from_table(spark, "dayly_counters", "dayly_predictions")
+    assert spark.table("dayly_predictions").count() == 2 * direct.count()
