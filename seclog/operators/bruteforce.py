@@ -51,3 +51,31 @@ def brute_force_by_target(records: DataFrame) -> DataFrame:
     return (records.groupBy("dst_ip")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_distinct("src_ip").alias("sources")))
+
+
+# Login fields that identify an attempt apart from its time.
+ATTEMPT_KEYS = [k for k in OFFLINE_KEYS if k != "collecttime"]
+
+
+def near_misses(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Bursts the exact-time rule misses.
+
+    Attempts are grouped on every login field except the time, within one UTC
+    minute of their parsed time. A minute group is a near miss when it has
+    more than ``threshold`` attempts while no exact-second group inside it
+    (same raw time text) does. Two aggregations, both combined map-side, so a
+    hot attacking address does not skew a reducer.
+    """
+    from ..functions.times import parse_event_time
+    t = parse_event_time("collecttime")
+    by_second = (logins.select(*ATTEMPT_KEYS, "collecttime",
+                               F.date_trunc("minute", t).alias("minute"))
+                 .filter(F.col("minute").isNotNull())
+                 .groupBy(*ATTEMPT_KEYS, "minute", "collecttime")
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    by_minute = (by_second.groupBy(*ATTEMPT_KEYS, "minute")
+                 .agg(F.sum("_n").alias("attempts"), F.count(F.lit(1)).alias("distinct_seconds"),
+                      F.max("_n").alias("_peak")))
+    return (by_minute.filter((F.col("attempts") > threshold) & (F.col("_peak") <= threshold))
+            .select(F.col("srcip").alias("src_ip"), F.col("destip").alias("dst_ip"),
+                    "loginresult", "minute", "attempts", "distinct_seconds"))

@@ -73,6 +73,11 @@ def brute_force_by_target(spark: SparkSession, root: str) -> DataFrame:
     return bruteforce.brute_force_by_target(recs)
 
 
+def brute_force_near_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Login bursts within one minute that the exact-time brute-force rule misses."""
+    return bruteforce.near_misses(read_table(spark, root, LOGIN_EVENTS))
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------
 
 _IDS_COLS = ", ".join(f"a.{c}" for c in enrich.IDS_COLUMNS)
@@ -154,3 +159,17 @@ def _all_records_sql() -> str:
 
 
 ALL_ATTACK_RECORDS_SQL = _all_records_sql()
+
+_ATTEMPT_KEYS = ", ".join(bruteforce.ATTEMPT_KEYS)
+BRUTE_FORCE_NEAR_MISSES_SQL = f"""
+WITH s AS (
+  SELECT {_ATTEMPT_KEYS}, date_trunc('minute', {duck_time('collecttime')}) AS minute, collecttime,
+         count(*) AS n
+  FROM login_events WHERE {duck_time('collecttime')} IS NOT NULL
+  GROUP BY ALL),
+m AS (
+  SELECT {_ATTEMPT_KEYS}, minute, sum(n)::BIGINT AS attempts, count(*)::BIGINT AS distinct_seconds,
+         max(n) AS peak
+  FROM s GROUP BY ALL)
+SELECT srcip AS src_ip, destip AS dst_ip, loginresult, minute, attempts, distinct_seconds
+FROM m WHERE attempts > 2 AND peak <= 2"""

@@ -16,6 +16,7 @@ CASES = [
     ("unmatched_ids_alerts", plans.UNMATCHED_IDS_ALERTS_SQL),
     ("taxonomy_duplicate_keys", plans.TAXONOMY_DUPLICATE_KEYS_SQL),
     ("brute_force_by_target", plans.BRUTE_FORCE_BY_TARGET_SQL),
+    ("brute_force_near_misses", plans.BRUTE_FORCE_NEAR_MISSES_SQL),
 ]
 
 
@@ -68,3 +69,10 @@ def test_unmatched_and_duplicate_taxonomy_keys(spark):
     assert len(rows) == 5
     assert sorted(r.subdesc or "" for r in rows) == ["", "", "", "first", "second"]
     assert obs.get["unmatched"] == 3
+
+
+def test_near_miss_vectors(spark):
+    spread = [_login(f"2024-05-01 10:00:0{i}") for i in (1, 2, 2, 3)]   # 4 attempts, peak 2
+    exact = [_login("2024-05-01 11:00:00")] * 3                          # caught by the exact rule
+    out = bruteforce.near_misses(spark.createDataFrame(spread + exact, LOGIN)).collect()
+    assert [(r.attempts, r.distinct_seconds) for r in out] == [(4, 3)]
