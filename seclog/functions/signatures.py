@@ -140,7 +140,7 @@ BATCH_ORDER = ["sql_injection", "command_exec", "file_inclusion", "path_scan", "
 # Human-readable labels for each family, and for brute-force logins, as the
 # original warehouse tables spell them; an optional label map for consumers
 # that expect those names.
-REFERENCE_LABELS = {
+WAREHOUSE_LABELS = {
     "command_exec": "Web层攻击-命令执行漏洞",
     "file_inclusion": "Web层攻击-文件包含漏洞",
     "path_scan": "Web层攻击-路径扫描",
