@@ -126,3 +126,14 @@ def fill_coordinates(attacks: DataFrame) -> DataFrame:
     return attacks.select(*[
         F.coalesce(F.col(c).cast("double"), F.lit(0.0)).cast("float").alias(c)
         if c in COORDINATES else F.col(c) for c in attacks.columns])
+
+
+def relabel(df: DataFrame, labels: dict[str, str] | None = None,
+            col: str = "attack_type") -> DataFrame:
+    """Replace family keys by display labels (default: the warehouse's labels);
+    other values pass through unchanged."""
+    from itertools import chain
+
+    from ..functions.signatures import WAREHOUSE_LABELS
+    mapping = F.create_map(*[F.lit(x) for x in chain.from_iterable((labels or WAREHOUSE_LABELS).items())])
+    return df.withColumn(col, F.coalesce(F.element_at(mapping, F.col(col)), F.col(col)))

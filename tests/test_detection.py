@@ -65,3 +65,10 @@ def test_flags_never_null(spark):
 def test_no_python_in_classifier_plan(spark, small):
     plan = plans.web_labels_stream_order(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_relabel_maps_keys_and_keeps_other_values(spark):
+    from seclog.operators.records import relabel
+    df = spark.createDataFrame([("xss",), ("brute_force",), ("Trojan.X",), (None,)], "attack_type string")
+    got = [r.attack_type for r in relabel(df).collect()]
+    assert got == ["Web层攻击-XSS跨站脚本攻击", "暴力破解", "Trojan.X", None]
