@@ -48,9 +48,10 @@ def order_disagreements(web: DataFrame, col: str = "requestpage", rules=None) ->
     cols = {f: F.col(f"_f_{f}") for f in families}
     labelled = flags.select(classify_flags(cols, STREAM_ORDER).alias("stream_label"),
                             classify_flags(cols, BATCH_ORDER).alias("batch_label"))
+    differs = F.col("stream_label") != F.col("batch_label")
     return (labelled.groupBy("stream_label", "batch_label")
-            .agg(F.count(F.lit(1)).alias("requests"))
-            .filter(F.col("stream_label") != F.col("batch_label")))
+            .agg(F.count(F.lit(1)).alias("requests"), F.max(differs).alias("_keep"))
+            .filter(F.col("_keep")).drop("_keep"))
 
 
 def family_overlap(web: DataFrame, col: str = "requestpage", rules=None) -> DataFrame:
@@ -83,5 +84,6 @@ def attacks_by_source(web: DataFrame, rules=None) -> DataFrame:
                         parse_event_time("collecttime").alias("t"))
     return (events.groupBy("srcip", "attack_type")
             .agg(F.count(F.lit(1)).alias("attacks"), F.min("t").alias("first_seen"),
-                 F.max("t").alias("last_seen"))
-            .filter(F.col("attack_type") != NOTHING))
+                 F.max("t").alias("last_seen"),
+                 F.max(F.col("attack_type") != NOTHING).alias("_keep"))
+            .filter(F.col("_keep")).drop("_keep"))

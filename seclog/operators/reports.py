@@ -78,10 +78,13 @@ def web_events(web: DataFrame, rules=None) -> DataFrame:
     requests collapse into a few partial rows before the shuffle.
     """
     labelled = web.select(classify("requestpage", BATCH_ORDER, rules).alias("attack_type"),
-                          parse_event_time("collecttime").alias("event_time"),
-                          F.col("destcountrycode").alias("country_code"),
+                          "collecttime", F.col("destcountrycode").alias("country_code"),
                           F.col("destcountry").alias("country_name"))
-    return labelled.withColumn(UNLABELLED, F.col("attack_type") == NOTHING)
+    unlabelled = F.col("attack_type") == NOTHING
+    # Only labelled requests need their time parsed.
+    return labelled.select(
+        "attack_type", F.when(~unlabelled, parse_event_time("collecttime")).alias("event_time"),
+        "country_code", "country_name", unlabelled.alias(UNLABELLED))
 
 
 def report_events(attacks: DataFrame | None, web_extract: DataFrame | None = None,
@@ -116,8 +119,11 @@ def _aggregate(events: DataFrame, keys: list, *aggs) -> DataFrame:
     the aggregation."""
     if UNLABELLED not in events.columns:
         return events.groupBy(*keys).agg(*aggs)
-    return (events.groupBy(*keys, UNLABELLED).agg(*aggs)
-            .filter(~F.col(UNLABELLED)).drop(UNLABELLED))
+    # The filter reads an aggregate (the flag is constant within its group),
+    # so the optimizer cannot push it below the aggregation and re-run the
+    # classifier in a scan filter.
+    return (events.groupBy(*keys, UNLABELLED).agg(*aggs, F.max(UNLABELLED).alias("_drop"))
+            .filter(~F.col("_drop")).drop(UNLABELLED, "_drop"))
 
 
 def latest_event_time(*times: DataFrame) -> Column:
