@@ -173,6 +173,16 @@ def scan_attack_hour(spark: SparkSession, root: str, year: int | None = None,
                           & (F.col("day") == day) & (F.col("hour") == hour))
 
 
+def read_attack_hour(spark: SparkSession, path: str, year: int, month: int, day: int,
+                     hour: int) -> DataFrame:
+    """One hour of a warehouse attack table partitioned by year, month, day and
+    hour (e.g. written by :func:`append_attack_partitions` or the ingest); only
+    that hour's folders are listed and read."""
+    return spark.read.parquet(path).filter(
+        (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)
+        & (F.col("hour") == hour))
+
+
 def report_text_round_trip(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the attack rows as delimited report text and read them back."""
     rows = read_table(spark, root, ATTACK_LIST).select(*ATTACK_COLUMNS)

@@ -68,3 +68,22 @@ def test_counter_replay_adds_nothing(spark):
     assert [r.attack for r in h.collect()] == [5]
     assert [r.attack for r in d.collect()] == [6]
     assert sorted(r.batch_id for r in ledger.collect()) == ["b1", "b2"]
+
+
+def test_hour_read_prunes_partitions(spark, small):
+    path = os.path.join(tempfile.mkdtemp(prefix="pruned-"), "attack_list")
+    plans.append_attack_partitions(spark, small, target=path)
+    y, m, d, h = plans.latest_hour_parts(spark.read.parquet(f"{small}/attack_list.parquet"))
+    df = plans.read_attack_hour(spark, path, y, m, d, h)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    want = plans.scan_attack_hour(spark, small).count()
+    assert df.count() == want
+
+
+def test_credentials_are_not_printed():
+    from seclog.sources.jdbc import JdbcTarget
+    # Made-up credentials for the test.
+    t = JdbcTarget("jdbc:mysql://db/serving", user="svc", password="not-a-real-secret")
+    assert "not-a-real-secret" not in repr(t) and "not-a-real-secret" not in t.url
+    assert t.properties()["password"] == "not-a-real-secret"
