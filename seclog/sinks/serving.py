@@ -80,9 +80,13 @@ class FileServingStore:
     become visible together or not at all.
     """
 
+    # Committed counter versions kept besides the newest one.
+    KEEP_VERSIONS = 1
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: list[int] = []
 
     # -- plain tables
     def append(self, df: DataFrame, table: str) -> None:
@@ -127,10 +131,22 @@ class FileServingStore:
 
     def _commit(self, hourly: DataFrame, daily: DataFrame, ledger: DataFrame) -> None:
         versions = self._versions()
-        d = self._version_dir((versions[-1] + 1) if versions else 0)
+        v = (versions[-1] + 1) if versions else 0
+        d = self._version_dir(v)
         hourly.write.mode("overwrite").parquet(f"{d}/hour_metrics")
         daily.write.mode("overwrite").parquet(f"{d}/day_metrics")
         ledger.write.mode("overwrite").parquet(f"{d}/{LEDGER}")
+        self._made.append(v)
+        self._drop_old_versions()
+
+    def _drop_old_versions(self) -> None:
+        """Delete superseded versions that this store wrote itself in this run;
+        versions written by other runs are never touched."""
+        old = [v for v in self._made[:-(self.KEEP_VERSIONS + 1)]]
+        for v in old:
+            fs, path = self._fs(self._version_dir(v))
+            fs.delete(path, True)
+            self._made.remove(v)
 
     def ensure_counters(self) -> None:
         """Start empty counters unless some are already committed."""

@@ -87,3 +87,16 @@ def test_credentials_are_not_printed():
     t = JdbcTarget("jdbc:mysql://db/serving", user="svc", password="not-a-real-secret")
     assert "not-a-real-secret" not in repr(t) and "not-a-real-secret" not in t.url
     assert t.properties()["password"] == "not-a-real-secret"
+
+
+def test_counter_store_keeps_only_recent_own_versions(spark):
+    base = tempfile.mkdtemp(prefix="versions-")
+    store = FileServingStore(spark, base)
+    store.ensure_counters()
+    parts = "year int, month int, day int, hour int"
+    for i in range(4):
+        b = spark.createDataFrame([(2024, 5, 1, i)], parts)
+        store.apply_batch(*counter_deltas(b), "sys", f"b{i}")
+    assert len(os.listdir(os.path.join(base, "counters"))) == 2
+    h, _, ledger = store.counters()
+    assert h.count() == 4 and ledger.count() == 4
