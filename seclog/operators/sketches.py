@@ -61,20 +61,55 @@ def _misra_gries(col: str, counters: int):
     return run
 
 
+def _merge_summaries(counters: int):
+    """Merge Misra-Gries summaries (``key``, ``cnt`` rows; NULL key = row count).
+
+    Counts are summed per key and pruned back to ``counters`` keys by
+    subtracting the (counters+1)-th largest count; merged summaries keep the
+    same error bound as one summary over all their rows.
+    """
+    def run(batches):
+        parts = [pdf for pdf in batches]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        total = int(pdf.loc[pdf["key"].isna(), "cnt"].sum())
+        summary = pdf.dropna(subset=["key"]).groupby("key")["cnt"].sum()
+        if len(summary) > counters:
+            cut = summary.nlargest(counters + 1).iloc[-1]
+            summary = summary[summary > cut] - cut
+        out = pd.DataFrame({"key": summary.index.astype(object), "cnt": summary.values.astype("int64")})
+        yield pd.concat([out, pd.DataFrame({"key": [None], "cnt": [total]})], ignore_index=True)
+    return run
+
+
+# Partition summaries merged together before the final per-key sum.
+MERGE_FANOUT = 1000
+
+
 def heavy_hitters(df: DataFrame, col: str, support: float = 0.01,
                   error: float = 0.001) -> DataFrame:
     """Keys holding at least ``support`` of the non-NULL rows, in one pass with
     bounded memory.
 
     Each partition keeps a Misra-Gries summary of ``ceil(1/error)`` counters;
-    summaries are summed per key (at most that many rows per partition are
-    shuffled). Estimates undercount by less than ``error`` of all rows, so
+    with many partitions, summaries are first merged in buckets of
+    ``MERGE_FANOUT``; the remaining summaries are summed per key, so the
+    shuffle carries at most that many rows per partition or bucket. Estimates undercount by less than ``error`` of all rows, so
     reporting keys whose estimate reaches ``support - error`` finds every key
     at or above ``support`` and none below ``support - 2 * error``.
     """
     counters = math.ceil(1.0 / error)
-    summaries = (df.select(col).mapInPandas(_misra_gries(col, counters), _SUMMARY_SCHEMA)
-                 .groupBy("key").agg(F.sum("cnt").alias("est_count"))
+    summaries = df.select(col).mapInPandas(_misra_gries(col, counters), _SUMMARY_SCHEMA)
+    n_parts = df.rdd.getNumPartitions()
+    if n_parts > MERGE_FANOUT:
+        # One merge level: at most MERGE_FANOUT summaries meet in each bucket,
+        # so the final sum sees ``counters`` rows per bucket, not per partition.
+        buckets = math.ceil(n_parts / MERGE_FANOUT)
+        summaries = (summaries.withColumn("_b", F.spark_partition_id() % buckets)
+                     .repartition(buckets, "_b").drop("_b")
+                     .mapInPandas(_merge_summaries(counters), _SUMMARY_SCHEMA))
+    summaries = (summaries.groupBy("key").agg(F.sum("cnt").alias("est_count"))
                  .persist(StorageLevel.MEMORY_AND_DISK))
     total = summaries.filter(F.col("key").isNull()).agg(F.sum("est_count")).scalar()
     return (summaries.filter(F.col("key").isNotNull()

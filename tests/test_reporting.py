@@ -140,3 +140,16 @@ def test_heavy_hitters_many_partitions(spark):
     df = spark.createDataFrame(rows, "srcip string").repartition(16)
     got = {r.srcip: r.est_count for r in heavy_hitters(df, "srcip", 0.01, 0.001).collect()}
     assert set(got) == {"hot"} and abs(got["hot"] - 3000) <= 9
+
+
+def test_heavy_hitters_with_a_merge_level(spark, monkeypatch):
+    """With more partitions than the merge fan-out, summaries are merged in buckets first."""
+    from seclog.operators import sketches
+    monkeypatch.setattr(sketches, "MERGE_FANOUT", 4)
+    rows = [("hot",)] * 3000 + [(f"k{i % 4000}",) for i in range(6000)] + [("warm",)] * 200
+    df = spark.createDataFrame(rows, "srcip string").repartition(16)
+    got = {r.srcip: r.est_count for r in sketches.heavy_hitters(df, "srcip", 0.01, 0.001).collect()}
+    n = len(rows)
+    assert "hot" in got and abs(got["hot"] - 3000) <= 0.001 * n
+    assert "warm" in got and abs(got["warm"] - 200) <= 0.001 * n
+    assert all(k in ("hot", "warm") for k in got)
