@@ -25,9 +25,10 @@ def spark():
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.ui.enabled", "false")
          .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
+    if not s.conf.get("spark.checkpoint.dir", None):
+        s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield s
 
 
