@@ -75,8 +75,14 @@ def day_start_utc(date) -> Column:
 
 
 def ntz_to_utc(ts) -> Column:
-    """Read a zone-less timestamp (as the metric tables store it) as a UTC instant."""
-    return F.from_utc_timestamp(_col(ts).cast("timestamp"), F.current_timezone())
+    """Read a zone-less timestamp (as the metric tables store it) as a UTC instant.
+
+    Built field by field, so no session zone (and no daylight-saving gap)
+    is involved.
+    """
+    c = _col(ts)
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                            F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
 
 
 # DuckDB text of the same rule, for reference queries in tests.
