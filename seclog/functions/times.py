@@ -37,14 +37,35 @@ def parse_event_time(text) -> Column:
     return F.when(t.rlike(TIME_PATTERN), F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
 def utc_date(ts) -> Column:
     """UTC calendar date of a timestamp, independent of the session zone."""
-    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """UTC hour of day (0-23) of a timestamp."""
+    us = F.unix_micros(_col(ts))
+    return F.floor(F.pmod(us, F.lit(_MICROS_PER_DAY)) / F.lit(_MICROS_PER_HOUR)).cast("int")
 
 
 def utc_hour_label(ts) -> Column:
     """``yyyy-MM-dd HH:00`` label of a timestamp's UTC hour."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), HOUR_LABEL_FORMAT)
+    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit(" "),
+                    F.lpad(utc_hour(ts).cast("string"), 2, "0"), F.lit(":00"))
+
+
+def utc_text(ts) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text of a timestamp in UTC."""
+    secs = F.floor(F.pmod(F.unix_micros(_col(ts)), F.lit(_MICROS_PER_DAY)) / F.lit(1_000_000))
+    hh = F.lpad(F.floor(secs / 3600).cast("string"), 2, "0")
+    mm = F.lpad(F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("string"), 2, "0")
+    ss = F.lpad(F.pmod(secs, F.lit(60)).cast("string"), 2, "0")
+    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit(" "), hh, F.lit(":"), mm,
+                    F.lit(":"), ss)
 
 
 def hour_start(ts) -> Column:

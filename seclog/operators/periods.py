@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import (day_from_parts, hour_from_parts, parse_event_time, utc_date,
-                               utc_hour_label)
+                               utc_hour, utc_hour_label)
 from ..schemas import TIME_PARTS
 
 
@@ -54,10 +54,10 @@ def part_mismatches(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """
     def one(name: str, df: DataFrame, col: str) -> DataFrame:
         t = parse_event_time(col)
-        u = F.to_utc_timestamp(t, F.current_timezone())
+        d = utc_date(t)
         any_null = reduce(lambda a, b: a | b, [F.col(p).isNull() for p in TIME_PARTS])
-        differs = ((F.year(u) != F.col("year")) | (F.month(u) != F.col("month"))
-                   | (F.dayofmonth(u) != F.col("day")) | (F.hour(u) != F.col("hour")))
+        differs = ((F.year(d) != F.col("year")) | (F.month(d) != F.col("month"))
+                   | (F.dayofmonth(d) != F.col("day")) | (utc_hour(t) != F.col("hour")))
         return df.select(F.lit(name).alias("source"),
                          t.isNull().alias("_bad"), any_null.alias("_null"),
                          (t.isNotNull() & ~any_null & differs).alias("_mis"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions.signatures import BATCH_ORDER, NOTHING, classify
-from ..functions.times import parse_event_time, utc_date, utc_hour_label
+from ..functions.times import parse_event_time, utc_date, utc_hour_label, utc_text
 from ..schemas import METRICS
 
 # Report column -> trailing horizon, narrowest first.
@@ -65,9 +65,7 @@ def event_time_of(df: DataFrame, col: str) -> Column:
 def resolve_as_of(spark, as_of) -> str | None:
     """Evaluate a report time once (e.g. a scalar subquery) into UTC text, so
     every report of a run shares it and plans carry literal cut-offs."""
-    col = as_of_column(as_of)
-    text = F.date_format(F.to_utc_timestamp(col, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
-    return spark.range(1).select(text).first()[0]
+    return spark.range(1).select(utc_text(as_of_column(as_of))).first()[0]
 
 
 def web_events(web: DataFrame, rules=None) -> DataFrame:
