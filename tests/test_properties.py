@@ -40,3 +40,17 @@ def test_brute_force_matches_brute_force_count(spark, rows):
     from collections import Counter
     want = sum(1 for v in Counter(rows).values() if v > 2)
     assert got == want
+
+
+def test_results_do_not_depend_on_session_zone(spark, odd):
+    from seclog.plans import forecasting
+    jobs = [reporting.horizon_counts, reporting.daily_report, reporting.hourly_report,
+            reporting.periods_from_time, reporting.periods_from_parts,
+            reporting.time_part_mismatches, forecasting.latest_two_points]
+    utc = [rows_of_spark(job(spark, odd)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [rows_of_spark(job(spark, odd)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
