@@ -26,7 +26,7 @@ def test_matches_reference_sql(spark, request, name, sql, which):
     assert_same(getattr(plans, name)(spark, root), root, sql)
 
 
-# Hand-made request texts; each pairs with its (stream, batch) label.
+# Request texts made up for the test; each pairs with its (stream, batch) label.
 VECTORS = [
     ("/run?c=|id", "command_exec", "command_exec"),
     ("/get?f=/etc/passwd", "file_inclusion", "file_inclusion"),

@@ -33,6 +33,7 @@ LOGIN = ("collecttime string, loginresult string, srcip string, destip string, c
          "destlatitude double, destlongitude double, year int, month int, day int, hour int")
 
 
+# Login rows made up for the test (addresses and places are invented).
 def _login(t="2024-05-01 10:00:00", result="4625"):
     return (t, result, "1.1.1.1", "10.0.0.1", "10.250.0.9", "CN", "China", "X", "US", "USA", "Y",
             1.25, 2.5, None, 3.75, 2024, 5, 1, 10)

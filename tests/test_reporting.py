@@ -32,6 +32,7 @@ def test_matches_reference_sql(spark, request, name, sql, which):
     assert_same(getattr(plans, name)(spark, root), root, sql)
 
 
+# Events below are made up for the test.
 EVENTS = "attack_type string, event_time string, country_code string, country_name string"
 
 
