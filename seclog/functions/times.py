@@ -68,11 +68,6 @@ def utc_text(ts) -> Column:
                     F.lit(":"), ss)
 
 
-def hour_start(ts) -> Column:
-    """Start of the UTC hour holding ``ts``."""
-    return F.date_trunc("hour", _col(ts))
-
-
 def hour_from_parts(year, month, day, hour) -> Column:
     """UTC timestamp of the hour named by separate fields; NULL unless they
     form a real date and an hour 0-23. Uses the calendar year, never the
