@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seclog.sinks.tables import append_hour_directory, append_partitioned
 from seclog.sources.files import (parse_delimited, scan_delimited, scan_parquet, scan_taxonomy,
-                                  to_delimited_lines, write_delimited)
+                                  write_delimited)
 from tests.conftest import rows_of_spark
 
 
