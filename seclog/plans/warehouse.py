@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,15 +92,26 @@ def refresh_reports(spark: SparkSession, root: str, as_of=None, database: str |
     spark.sql(f"REFRESH TABLE `{database}`.web_middle_attack")
     events = reports.report_events(read_table(spark, root, ATTACK_LIST),
                                    spark.read.parquet(extract_path))
-    horizons = _overwrite_text(spark, reports.horizon_counts(events, a), database, location,
-                               "middle_result")
-    _overwrite_text(spark, reports.geo_from_horizons(horizons, a), database, location,
-                    "attack_geo_distribution")
-    type_report = _overwrite_text(spark, reports.type_from_horizons(horizons, a), database,
-                                  location, "attack_type_stat")
-    _overwrite_text(spark, reports.hourly_report(events, a), database, location, "hourly_stat")
-    _overwrite_text(spark, reports.daily_report(events), database, location, "dayly_stat")
-    return type_report
+
+    def horizon_family() -> DataFrame:
+        horizons = _overwrite_text(spark, reports.horizon_counts(events, a), database, location,
+                                   "middle_result")
+        _overwrite_text(spark, reports.geo_from_horizons(horizons, a), database, location,
+                        "attack_geo_distribution")
+        return _overwrite_text(spark, reports.type_from_horizons(horizons, a), database,
+                               location, "attack_type_stat")
+
+    # The hourly and daily reports do not depend on the horizon table; the
+    # three chains run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        type_job = pool.submit(horizon_family)
+        others = [pool.submit(_overwrite_text, spark, reports.hourly_report(events, a), database,
+                              location, "hourly_stat"),
+                  pool.submit(_overwrite_text, spark, reports.daily_report(events), database,
+                              location, "dayly_stat")]
+        for job in others:
+            job.result()
+        return type_job.result()
 
 
 def _run_hour(run_time: dt.datetime | None) -> tuple[int, int, int, int]:
