@@ -154,3 +154,12 @@ def test_heavy_hitters_with_a_merge_level(spark, monkeypatch):
     assert "hot" in got and abs(got["hot"] - 3000) <= 0.001 * n
     assert "warm" in got and abs(got["warm"] - 200) <= 0.001 * n
     assert all(k in ("hot", "warm") for k in got)
+
+
+def test_periods_use_the_calendar_year(spark):
+    from seclog.operators import periods
+    df = spark.createDataFrame([(2017, 12, 31, 5), (2024, 2, 30, 1), (2024, 2, 29, 24), (None, 1, 1, 1)],
+                               "year int, month int, day int, hour int")
+    got = [(r.time_hour, r.time_day) for r in periods.periods_from_parts(df).collect()]
+    assert got == [(dt.datetime(2017, 12, 31, 5), dt.date(2017, 12, 31)), (None, None),
+                   (None, dt.date(2024, 2, 29)), (None, None)]
