@@ -34,3 +34,25 @@ def test_horizons_scan_each_source_once(spark, small):
 def test_projection_reaches_the_scan(spark, small):
     plan = _plan(reporting.top_attacking_sources(spark, small))
     assert "ReadSchema: struct<src_ip:string>" in plan
+
+
+@pytest.mark.parametrize("job", [
+    normalise.login_brute_force_records, normalise.brute_force_by_target,
+    detection.web_attacks_by_source, reporting.top_attacking_sources,
+])
+def test_hot_keys_are_combined_before_the_shuffle(spark, small, job):
+    """Each grouping shuffle is fed by a partial aggregate, so a key holding a
+    large share of rows reaches its reducer as one row per map task."""
+    plan = _plan(job(spark, small))
+    assert "Exchange hashpartitioning" in plan
+    first_exchange = plan.index("Exchange hashpartitioning")
+    assert "HashAggregate" in plan[first_exchange:]
+    assert "partial_" in plan
+
+
+def test_heavy_hitters_run_python_once_per_partition(spark, small):
+    """The per-partition summaries are computed once and cached; the total and
+    the report both read the cached relation."""
+    plan = _plan(reporting.approx_heavy_hitter_sources(spark, small))
+    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert plan.count("InMemoryTableScan") == 2
