@@ -60,3 +60,23 @@ def duplicate_keys(taxonomy: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("listings"),
                  F.count_distinct("subdesc").alias("subdescs"))
             .filter(F.col("listings") > 1))
+
+
+def unmatched_by_day(alerts: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Per UTC day of the alert time: all alerts and those the taxonomy cannot
+    resolve. Alerts without a valid time form one NULL-day row.
+
+    The taxonomy keys are broadcast (size checked) and marked, so one
+    left join plus one aggregation answers both counts.
+    """
+    from ..functions.times import parse_event_time, utc_date
+    keys = bounded_broadcast(taxonomy.select(F.col("category").alias("_t_category"),
+                                             F.col("subcategory").alias("_t_subcategory"))
+                             .distinct().withColumn("_matched", F.lit(True)))
+    joined = alerts.join(
+        keys,
+        (alerts["category"] == keys["_t_category"]) & (alerts["subCategory"] == keys["_t_subcategory"]),
+        "left")
+    return (joined.groupBy(utc_date(parse_event_time("attack_time")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("alerts"),
+                 F.count_if(F.col("_matched").isNull()).alias("unmatched")))

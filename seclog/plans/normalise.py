@@ -73,6 +73,12 @@ def brute_force_by_target(spark: SparkSession, root: str) -> DataFrame:
     return bruteforce.brute_force_by_target(recs)
 
 
+def ids_unmatched_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """IDS alerts per day, and how many of them the taxonomy cannot resolve."""
+    return enrich.unmatched_by_day(read_table(spark, root, IDS_ALERTS),
+                                   read_table(spark, root, IDS_TAXONOMY))
+
+
 def brute_force_near_misses(spark: SparkSession, root: str) -> DataFrame:
     """Login bursts within one minute that the exact-time brute-force rule misses."""
     return bruteforce.near_misses(read_table(spark, root, LOGIN_EVENTS))
@@ -173,3 +179,9 @@ m AS (
   FROM s GROUP BY ALL)
 SELECT srcip AS src_ip, destip AS dst_ip, loginresult, minute, attempts, distinct_seconds
 FROM m WHERE attempts > 2 AND peak <= 2"""
+
+IDS_UNMATCHED_BY_DAY_SQL = f"""
+SELECT {duck_time('attack_time')}::DATE AS day, count(*)::BIGINT AS alerts,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM ids_taxonomy t
+                   WHERE t.category = a.category AND t.subcategory = a.subCategory))::BIGINT AS unmatched
+FROM ids_alerts a GROUP BY 1"""

@@ -17,6 +17,7 @@ CASES = [
     ("taxonomy_duplicate_keys", plans.TAXONOMY_DUPLICATE_KEYS_SQL),
     ("brute_force_by_target", plans.BRUTE_FORCE_BY_TARGET_SQL),
     ("brute_force_near_misses", plans.BRUTE_FORCE_NEAR_MISSES_SQL),
+    ("ids_unmatched_by_day", plans.IDS_UNMATCHED_BY_DAY_SQL),
 ]
 
 
