@@ -14,7 +14,8 @@ from seclog.llm import corpus, near_duplicates, packing, quality, repeats, toxic
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Rows of the chosen documents; the join is the same at every size."""
+    return docs.join(chosen.select("doc_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

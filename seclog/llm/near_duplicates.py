@@ -99,15 +99,18 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     same = ["n_shingles", "set_a", "set_b"]
     # Documents with equal sets are one node, named by the smallest id.
     nodes = corpus.stored(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")), "nodes")
-    buckets = corpus.stored(
-        sketches.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same])
-        .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")), "buckets")
+    placed = (sketches.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same])
+              .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")))
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    buckets = corpus.stored(placed.join(shared, "bucket"), "buckets")
+    # The texts of all candidates are shuffled once; a plan that depended on their number would help small inputs only.
+    candidates = buckets.select(F.col("node").alias("doc_id")).distinct().hint("merge")
+    wanted = corpus.stored(source.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
     components, links = None, None
     for turn in range(ROUNDS):
         rank = F.xxhash64("node", F.lit(turn), *([F.col("bucket")] if turn else []))
-        centres = (buckets.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node")).alias("c"),
-                                                 F.count("*").alias("n"))
-                   .where("n > 1").select("bucket", F.col("c.node").alias("centre")))
+        centres = (buckets.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node")).alias("c"))
+                   .select("bucket", F.col("c.node").alias("centre")))
         pairs = (buckets.join(centres, "bucket").where("node != centre")
                  .groupBy(F.col("centre").alias("a"), F.col("node").alias("b")).agg(F.lit(1).alias("one")).drop("one"))
         if components is not None:
@@ -116,8 +119,6 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                 components.withColumnRenamed("id", "b").withColumnRenamed("label", "group_b"), "b", "left").where(
                 "coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b")
         pairs = corpus.stored(pairs, "candidate-pairs")
-        named = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select(F.col("b").alias("doc_id"))).distinct()
-        wanted = corpus.stored(source.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
         found = (pairs.join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
                  .join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                  .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(words, percent), "a long, b long"))
