@@ -22,6 +22,8 @@ MODEL = "piece_bpe_32k.model"
 MAX_WORD = 64
 #: Largest vocabulary that is broadcast.
 MAX_PIECES = 1_000_000
+#: Distinct words in a partition; their lattices are held in memory at the same time.
+WORDS_PER_TASK = 20_000
 #: Log probability of a byte of a character that no piece holds.
 BYTE_SCORE = -20.0
 
@@ -126,4 +128,6 @@ def encode_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
 def corpus_word_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The piece encoding of every distinct word of the corpus, and its text decoded again."""
     pieces = read_pieces(spark)
-    return decode_words(encode_words(distinct_words(corpus.read(spark, root, "documents")), pieces), pieces)
+    words = corpus.stored(distinct_words(corpus.read(spark, root, "documents")), "words")
+    words = words.repartition(words.count() // WORDS_PER_TASK + 1, "word")
+    return decode_words(encode_words(words, pieces), pieces)
