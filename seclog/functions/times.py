@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time text: four-digit year, then 1-2 digit fields.
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Hour label format used by the hourly report, zero-padded.
 HOUR_LABEL_FORMAT = "yyyy-MM-dd HH:00"
@@ -102,7 +102,7 @@ def ntz_to_utc(ts) -> Column:
 
 
 # DuckDB text of the same rule, for reference queries in tests.
-DUCK_TIME_PATTERN = TIME_PATTERN[1:-1]
+DUCK_TIME_PATTERN = TIME_PATTERN[1:-2]
 
 
 def duck_time(expr: str) -> str:

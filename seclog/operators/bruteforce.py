@@ -9,9 +9,10 @@ most one partial row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.times import parse_event_time
 from ..schemas import TIME_PARTS
 from .records import _record, login_record_columns
 
@@ -60,22 +61,26 @@ ATTEMPT_KEYS = [k for k in OFFLINE_KEYS if k != "collecttime"]
 def near_misses(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Bursts the exact-time rule misses.
 
-    Attempts are grouped on every login field except the time, within one UTC
-    minute of their parsed time. A minute group is a near miss when it has
-    more than ``threshold`` attempts while no exact-second group inside it
-    (same raw time text) does. Two aggregations, both combined map-side, so a
-    hot attacking address does not skew a reducer.
+    Attempts agree in every login field except the time. Those of the 60 seconds
+    from an attempt on are a near miss when there are more than ``threshold`` of
+    them while no exact-second group among them (same raw time text) has so many.
+    Each UTC minute in which such bursts start gives one row, with the largest.
+    Identical attempts are combined map-side first, so a hot attacking address
+    brings at most one row per second and login to the window.
     """
-    from ..functions.times import parse_event_time
     t = parse_event_time("collecttime")
-    by_second = (logins.select(*ATTEMPT_KEYS, "collecttime",
-                               F.date_trunc("minute", t).alias("minute"))
-                 .filter(F.col("minute").isNotNull())
-                 .groupBy(*ATTEMPT_KEYS, "minute", "collecttime")
+    by_second = (logins.select(*ATTEMPT_KEYS, "collecttime", F.unix_seconds(t).alias("_s"))
+                 .filter(F.col("_s").isNotNull())
+                 .groupBy(*ATTEMPT_KEYS, "_s", "collecttime")
                  .agg(F.count(F.lit(1)).alias("_n")))
-    by_minute = (by_second.groupBy(*ATTEMPT_KEYS, "minute")
-                 .agg(F.sum("_n").alias("attempts"), F.count(F.lit(1)).alias("distinct_seconds"),
-                      F.max("_n").alias("_peak")))
-    return (by_minute.filter((F.col("attempts") > threshold) & (F.col("_peak") <= threshold))
-            .select(F.col("srcip").alias("src_ip"), F.col("destip").alias("dst_ip"),
-                    "loginresult", "minute", "attempts", "distinct_seconds"))
+    minute = Window.partitionBy(*ATTEMPT_KEYS).orderBy("_s").rangeBetween(0, 59)
+    bursts = by_second.select(
+        *ATTEMPT_KEYS, F.date_trunc("minute", F.timestamp_seconds("_s")).alias("minute"),
+        F.struct(F.sum("_n").over(minute).alias("attempts"),
+                 F.count(F.lit(1)).over(minute).alias("distinct_seconds")).alias("_burst"),
+        F.max("_n").over(minute).alias("_peak"))
+    by_minute = (bursts.filter((F.col("_burst.attempts") > threshold) & (F.col("_peak") <= threshold))
+                 .groupBy(*ATTEMPT_KEYS, "minute").agg(F.max("_burst").alias("_burst"))
+                 .select("*", "_burst.attempts", "_burst.distinct_seconds"))
+    return by_minute.select(F.col("srcip").alias("src_ip"), F.col("destip").alias("dst_ip"),
+                            "loginresult", "minute", "attempts", "distinct_seconds")

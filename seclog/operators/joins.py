@@ -12,9 +12,8 @@ BROADCAST_MAX_ROWS = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is left to
+    A larger side is left to
     Spark's own choice (a sort-merge join, with AQE splitting skewed
     partitions), so nothing unbounded is ever copied to every executor.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

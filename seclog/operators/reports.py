@@ -52,6 +52,9 @@ def as_of_column(as_of) -> Column:
         if as_of.tzinfo is not None:
             as_of = as_of.astimezone(_dt.timezone.utc).replace(tzinfo=None)
         as_of = as_of.strftime("%Y-%m-%d %H:%M:%S")
+    if as_of is None:
+        return F.lit(None).cast("timestamp")
+    _dt.datetime.strptime(str(as_of), "%Y-%m-%d %H:%M:%S")  # raises ValueError for any other text
     return parse_event_time(F.lit(str(as_of)))
 
 

@@ -93,22 +93,19 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01,
     bounded memory.
 
     Each partition keeps a Misra-Gries summary of ``ceil(1/error)`` counters;
-    with many partitions, summaries are first merged in buckets of
-    ``MERGE_FANOUT``; the remaining summaries are summed per key, so the
+    summaries are first merged in buckets of ``MERGE_FANOUT``; the remaining summaries are summed per key, so the
     shuffle carries at most that many rows per partition or bucket. Estimates undercount by less than ``error`` of all rows, so
     reporting keys whose estimate reaches ``support - error`` finds every key
     at or above ``support`` and none below ``support - 2 * error``.
     """
     counters = math.ceil(1.0 / error)
     summaries = df.select(col).mapInPandas(_misra_gries(col, counters), _SUMMARY_SCHEMA)
-    n_parts = df.rdd.getNumPartitions()
-    if n_parts > MERGE_FANOUT:
-        # One merge level: at most MERGE_FANOUT summaries meet in each bucket,
-        # so the final sum sees ``counters`` rows per bucket, not per partition.
-        buckets = math.ceil(n_parts / MERGE_FANOUT)
-        summaries = (summaries.withColumn("_b", F.spark_partition_id() % buckets)
-                     .repartition(buckets, "_b").drop("_b")
-                     .mapInPandas(_merge_summaries(counters), _SUMMARY_SCHEMA))
+    # At most MERGE_FANOUT summaries meet in each bucket, so the final sum sees
+    # ``counters`` rows per bucket, not per partition.
+    buckets = math.ceil(df.rdd.getNumPartitions() / MERGE_FANOUT) or 1
+    summaries = (summaries.withColumn("_b", F.spark_partition_id() % buckets)
+                 .repartition(buckets, "_b").drop("_b")
+                 .mapInPandas(_merge_summaries(counters), _SUMMARY_SCHEMA))
     summaries = (summaries.groupBy("key").agg(F.sum("cnt").alias("est_count"))
                  .persist(StorageLevel.MEMORY_AND_DISK))
     total = summaries.filter(F.col("key").isNull()).agg(F.sum("est_count")).scalar()

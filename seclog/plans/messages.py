@@ -64,7 +64,7 @@ def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: messages, distinct values and extra copies of re-sent values."""
     return (_log(spark, root).groupBy("topic")
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.count_distinct("value").alias("distinct_values"),
+                 F.count_distinct(F.sha2("value", 256)).alias("distinct_values"),
                  F.count("value").alias("_valued"))
             .select("topic", "messages", "distinct_values",
                     (F.col("_valued") - F.col("distinct_values")).alias("extra_copies")))

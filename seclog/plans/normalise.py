@@ -169,16 +169,21 @@ ALL_ATTACK_RECORDS_SQL = _all_records_sql()
 _ATTEMPT_KEYS = ", ".join(bruteforce.ATTEMPT_KEYS)
 BRUTE_FORCE_NEAR_MISSES_SQL = f"""
 WITH s AS (
-  SELECT {_ATTEMPT_KEYS}, date_trunc('minute', {duck_time('collecttime')}) AS minute, collecttime,
+  SELECT {_ATTEMPT_KEYS}, epoch({duck_time('collecttime')})::BIGINT AS second, collecttime,
          count(*) AS n
   FROM login_events WHERE {duck_time('collecttime')} IS NOT NULL
   GROUP BY ALL),
 m AS (
-  SELECT {_ATTEMPT_KEYS}, minute, sum(n)::BIGINT AS attempts, count(*)::BIGINT AS distinct_seconds,
-         max(n) AS peak
-  FROM s GROUP BY ALL)
-SELECT srcip AS src_ip, destip AS dst_ip, loginresult, minute, attempts, distinct_seconds
-FROM m WHERE attempts > 2 AND peak <= 2"""
+  SELECT {_ATTEMPT_KEYS}, date_trunc('minute', make_timestamp(second * 1000000)) AS minute,
+         {{'attempts': sum(n) OVER w, 'seconds': count(*) OVER w}} AS burst, max(n) OVER w AS peak
+  FROM s WINDOW w AS (PARTITION BY {_ATTEMPT_KEYS} ORDER BY second
+                      RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING)),
+b AS (
+  SELECT {_ATTEMPT_KEYS}, minute, max(burst) AS burst FROM m
+  WHERE burst.attempts > 2 AND peak <= 2 GROUP BY ALL)
+SELECT srcip AS src_ip, destip AS dst_ip, loginresult, minute, burst.attempts::BIGINT AS attempts,
+       burst.seconds::BIGINT AS distinct_seconds
+FROM b"""
 
 IDS_UNMATCHED_BY_DAY_SQL = f"""
 SELECT {duck_time('attack_time')}::DATE AS day, count(*)::BIGINT AS alerts,

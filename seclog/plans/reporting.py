@@ -85,7 +85,11 @@ def daily_report(spark: SparkSession, root: str) -> DataFrame:
 def hourly_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Events per hour over the last 24 hours (hourly statistics table)."""
     a = as_of if as_of is not None else default_as_of(spark, root)
-    return reports.hourly_report(_events(spark, root), a)
+    # Requests outside the report's hours are dropped before they are classified.
+    cutoff = reports.as_of_column(a) - F.expr("INTERVAL 24 HOURS")
+    web = _web(spark, root).filter(parse_event_time("collecttime") > cutoff)
+    return reports.hourly_report(
+        reports.report_events(_attacks(spark, root), web=reports.web_events(web)), a)
 
 
 def daily_attacks_by_type(spark: SparkSession, root: str) -> DataFrame:

@@ -172,15 +172,19 @@ def latest_hour_parts(attacks: DataFrame) -> tuple[int, int, int, int] | None:
 def scan_attack_hour(spark: SparkSession, root: str, year: int | None = None,
                      month: int | None = None, day: int | None = None,
                      hour: int | None = None) -> DataFrame:
-    """Rows of one (year, month, day, hour) partition; the latest one by default.
+    """Rows of one (year, month, day, hour) partition; parts that are not given
+    are those of the latest partition that has the given ones.
 
     On a table partitioned by those columns the equality filter prunes the
     scan to that one folder.
     """
     attacks = read_table(spark, root, ATTACK_LIST)
-    if None in (year, month, day, hour):
-        parts = latest_hour_parts(attacks) or (0, 0, 0, 0)
-        year, month, day, hour = parts
+    given = {p: v for p, v in zip(TIME_PARTS, (year, month, day, hour)) if v is not None}
+    if len(given) < len(TIME_PARTS):
+        within = attacks
+        for part, value in given.items():
+            within = within.filter(F.col(part) == value)
+        year, month, day, hour = latest_hour_parts(within) or (0, 0, 0, 0)
     return attacks.filter((F.col("year") == year) & (F.col("month") == month)
                           & (F.col("day") == day) & (F.col("hour") == hour))
 

@@ -90,10 +90,11 @@ class FileServingStore:
 
     # -- plain tables
     def append(self, df: DataFrame, table: str) -> None:
-        df.write.mode("append").parquet(f"{self.root}/{table}")
+        """Add rows in a folder of their own, beside those of the batches."""
+        self.append_batch(df, table, f"append-{uuid.uuid4().hex}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}")
+        return self.spark.read.parquet(f"{self.root}/{table}").drop("batch")
 
     def append_batch(self, df: DataFrame, table: str, key: str) -> None:
         """Write one batch's rows under their own folder; writing the same

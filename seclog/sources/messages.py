@@ -24,8 +24,8 @@ _JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
 }
 # Exact number text accepted for numeric fields.
-INT_TEXT = r"^-?[0-9]+$"
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+INT_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 
 def read_feed_topics(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
@@ -60,7 +60,14 @@ def topic_stream(spark: SparkSession, topics: list[str], source: str = "kafka",
 
 
 def _is_object_text(value: Column) -> Column:
-    return value.rlike(r"(?s)^\s*\{.*\}\s*$")
+    """Is the text one JSON object with nothing after it?
+
+    JSON functions stop reading at the end of the first value. Inside an array and
+    inside an object, whatever follows that value breaks one of the two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    field = F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}"))) == F.array(F.lit("v"))
+    return value.rlike(r"(?s)^\s*\{.*\}\s*\z") & F.coalesce(alone & field, F.lit(False))
 
 
 def _typed_field(j: Column, name: str, dtype: T.DataType) -> Column:
@@ -101,7 +108,8 @@ def parse_fields(messages: DataFrame, fields: list[tuple[str, T.DataType]],
     for name, dtype in fields:
         c = _typed_field(F.col("_j"), slot[name], dtype)
         if name in alt_names:
-            c = F.coalesce(c, _typed_field(F.col("_j"), slot[alt_names[name]], dtype))
+            sent = F.array_contains(F.json_object_keys("value"), name)
+            c = F.when(sent, c).otherwise(_typed_field(F.col("_j"), slot[alt_names[name]], dtype))
         cols.append(F.when(ok, c).alias(name))
     return parsed.select(*keep_names, *cols, F.coalesce(ok, F.lit(False)).alias("_decoded"))
 
