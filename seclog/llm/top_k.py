@@ -21,7 +21,7 @@ K = 5
 #: A component x counts as floor(SCALE * x), so scores are whole numbers.
 SCALE = 256
 BLOCK, QUERY_BLOCK = 8192, 2048
-#: Entries read from each list before the bound is tested again.
+#: Entries read from each list before the bound is first tested; their number then doubles.
 STRIDE = 16
 
 
@@ -34,7 +34,7 @@ def search(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, order: np.nd
     seen = ids == own
     met, scores, depth = [], [], 0
     while depth < n:
-        stop = min(n, depth + STRIDE) if len(used) else n
+        stop = min(n, depth + max(STRIDE, depth)) if len(used) else n
         rows = np.arange(depth, stop)
         if len(used):
             at = np.where(weight > 0, order[n - 1 - rows][:, used], order[rows][:, used])
