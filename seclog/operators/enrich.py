@@ -19,7 +19,7 @@ def _taxonomy_side(taxonomy: DataFrame) -> DataFrame:
 
 
 def enrich_ids(alerts: DataFrame, taxonomy: DataFrame,
-               unmatched: Observation | None = None, broadcast: bool = True) -> DataFrame:
+               unmatched: Observation | str | None = None, broadcast: bool = True) -> DataFrame:
     """Left outer join of alerts to the taxonomy on (category, subcategory).
 
     Keys compare as exact text and NULL never matches. A key listed twice in

@@ -137,3 +137,18 @@ def relabel(df: DataFrame, labels: dict[str, str] | None = None,
     from ..functions.signatures import WAREHOUSE_LABELS
     mapping = F.create_map(*[F.lit(x) for x in chain.from_iterable((labels or WAREHOUSE_LABELS).items())])
     return df.withColumn(col, F.coalesce(F.element_at(mapping, F.col(col)), F.col(col)))
+
+
+def typed_attacks(attacks: DataFrame) -> DataFrame:
+    """Attack history stored as text, with the types of an attack record.
+
+    Times and coordinates that cannot be read become NULL.
+    """
+    typed = {c: F.col(c).try_cast("double") if c in COORDINATES else F.col(c).cast("string")
+             for c in ATTACK_COLUMNS}
+    for c in ("attack_time", "end_time"):
+        if attacks.schema[c].dataType.typeName() == "string":
+            typed[c] = parse_event_time(c)
+        else:
+            typed[c] = F.col(c)
+    return attacks.select(*_record(typed))

@@ -239,3 +239,15 @@ def by_source_country_day(attacks: DataFrame) -> DataFrame:
     return (attacks.groupBy(utc_date(event_time_of(attacks, "attack_time")).alias("day"),
                             "src_country_code")
             .agg(F.count(F.lit(1)).alias("attacks")))
+
+
+def geo_weeks(events: DataFrame, as_of) -> DataFrame:
+    """Events per destination country in the seven days up to ``as_of`` and in the
+    seven days before, with the change. Countries without either are left out."""
+    t, end = F.col("event_time"), as_of_column(as_of)
+    week, fortnight = end - _interval("7 days"), end - _interval("14 days")
+    counts = _aggregate(events, ["country_code", "country_name"],
+                        F.count_if((t > week) & (t <= end)).alias("last_7days_count"),
+                        F.count_if((t > fortnight) & (t <= week)).alias("previous_7days_count"))
+    return (counts.where("last_7days_count > 0 or previous_7days_count > 0")
+            .withColumn("change", F.col("last_7days_count") - F.col("previous_7days_count")))

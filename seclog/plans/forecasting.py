@@ -9,8 +9,10 @@ from ..functions.times import ntz_to_utc
 from ..operators import forecast
 from ..schemas import METRICS
 from ..session import run_dir
-from ..sinks.tables import append_parquet
+from ..sinks.serving import FileServingStore
+from ..sources.files import scan_delimited, write_delimited
 from ..tables import DAY_METRICS, HOUR_METRICS, read_table
+from .warehouse import text_schema
 
 KEYS = ["business_sys"]
 
@@ -54,22 +56,20 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return forecast.backtest(hour_metrics(spark, root), KEYS, "time_hour")
 
 
-def hourly_forecast(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def hourly_forecast(spark: SparkSession, root: str, serving=None) -> DataFrame:
     """Next-hour forecasts of all ten metrics, appended to the hourly prediction
-    table at ``target`` (a new folder of the run when not given) and read back."""
-    out = forecast.metric_forecasts(hour_metrics(spark, root), KEYS, "time_hour")
-    path = target or f"{run_dir(spark, 'prediction_hourly_stat')}/prediction_hourly_stat"
-    append_parquet(out, path)
-    return spark.read.parquet(path)
+    table of the serving store and read back from it."""
+    serving = serving or FileServingStore(spark, run_dir(spark, "serving"))
+    serving.append(forecast.metric_forecasts(hour_metrics(spark, root), KEYS, "time_hour"), "prediction_hourly_stat")
+    return serving.read("prediction_hourly_stat")
 
 
-def daily_forecast(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def daily_forecast(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Next-day forecasts of all ten metrics, appended to the daily prediction
-    table at ``target`` and read back."""
-    out = forecast.metric_forecasts(day_metrics(spark, root), KEYS, "time_day")
-    path = target or f"{run_dir(spark, 'prediction_dayly_stat')}/prediction_dayly_stat"
-    append_parquet(out, path)
-    return spark.read.parquet(path)
+    table of the warehouse at ``location`` and read back from it."""
+    path = f"{location or run_dir(spark, 'warehouse')}/prediction_dayly_stat"
+    write_delimited(forecast.metric_forecasts(day_metrics(spark, root), KEYS, "time_day"), path, "append")
+    return scan_delimited(spark, path, text_schema("prediction_dayly_stat"))
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------

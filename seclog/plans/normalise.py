@@ -11,11 +11,11 @@ from ..tables import (ATTACK_LIST, IDS_ALERTS, IDS_TAXONOMY, LABELLED_ALERTS, LO
 
 
 def enrich_ids_alerts(spark: SparkSession, root: str,
-                      unmatched: Observation | None = None) -> DataFrame:
+                      unmatched: Observation | str = "unmatched_ids_alerts") -> DataFrame:
     """IDS alerts with taxonomy id and descriptions; unmatched alerts kept.
 
-    Pass an ``Observation`` to receive the number of unmatched alerts as
-    ``unmatched`` once the result has been computed.
+    Each run reports the number of unmatched alerts as ``unmatched``: to query
+    listeners and the event log under the name given, or to an ``Observation``.
     """
     return enrich.enrich_ids(read_table(spark, root, IDS_ALERTS),
                              read_table(spark, root, IDS_TAXONOMY), unmatched)

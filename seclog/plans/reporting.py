@@ -92,6 +92,15 @@ def hourly_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         reports.report_events(_attacks(spark, root), web=reports.web_events(web)), a)
 
 
+def geo_week_over_week(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Events per destination country in the last seven days against the seven before."""
+    a = reports.as_of_column(as_of if as_of is not None else default_as_of(spark, root))
+    since = a - F.expr("INTERVAL 14 DAYS")
+    web = _web(spark, root).filter(parse_event_time("collecttime") > since)
+    return reports.geo_weeks(
+        reports.report_events(_attacks(spark, root), web=reports.web_events(web)), a)
+
+
 def daily_attacks_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Events per (day, attack type)."""
     return reports.daily_by_type(_events(spark, root))
@@ -210,6 +219,16 @@ SELECT time_hour, {_ZERO_METRICS.format(n='n')}
 FROM (SELECT strftime(event_time, '%Y-%m-%d %H:00') AS time_hour, count(*)::BIGINT AS n
       FROM ({EVENTS_SQL}) WHERE event_time > {_AS_OF_BOTH} - INTERVAL 24 HOUR GROUP BY 1)"""
 
+GEO_WEEK_OVER_WEEK_SQL = f"""
+SELECT country_code, country_name, last_7days_count, previous_7days_count,
+  last_7days_count - previous_7days_count AS change
+FROM (SELECT country_code, country_name,
+        count(*) FILTER (WHERE event_time > {_AS_OF_BOTH} - INTERVAL 7 DAY)::BIGINT AS last_7days_count,
+        count(*) FILTER (WHERE event_time <= {_AS_OF_BOTH} - INTERVAL 7 DAY)::BIGINT AS previous_7days_count
+      FROM ({EVENTS_SQL})
+      WHERE event_time > {_AS_OF_BOTH} - INTERVAL 14 DAY AND event_time <= {_AS_OF_BOTH}
+      GROUP BY country_code, country_name)"""
+
 DAILY_ATTACKS_BY_TYPE_SQL = f"""
 SELECT event_time::DATE AS day, attack_type, count(*)::BIGINT AS attacks
 FROM ({EVENTS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2"""

@@ -21,7 +21,7 @@ from ..operators import bruteforce, forecast, records, reports
 from ..schemas import ATTACK_COLUMNS, ATTACK_TABLE, MIDDLE_RESULT, REPORT_TABLES, TIME_PARTS, WEB_EXTRACT
 from ..session import run_dir
 from ..sinks.serving import FileServingStore, counter_deltas
-from ..sinks.tables import append_hour_directory, append_partitioned, save_taxonomy
+from ..sinks.tables import append_attacks, append_hour_directory, read_attacks, save_taxonomy
 from ..sources.files import FIELD_SEP, NULL_TEXT, scan_delimited, write_delimited
 from ..tables import (ATTACK_LIST, DAY_METRICS, HOUR_METRICS, IDS_TAXONOMY, LOGIN_EVENTS,
                       WEB_REQUESTS, read_table)
@@ -34,8 +34,9 @@ _SQL_TYPES = {"STRING": T.StringType(), "BIGINT": T.LongType(), "INT": T.Integer
 TEXT_TABLES = dict(REPORT_TABLES, middle_result=MIDDLE_RESULT)
 
 
-def _schema(cols: list[tuple[str, str]]) -> T.StructType:
-    return T.StructType([T.StructField(n, _SQL_TYPES[t], True) for n, t in cols])
+def text_schema(table: str) -> T.StructType:
+    """Column names and types of a text report table."""
+    return T.StructType([T.StructField(n, _SQL_TYPES[t], True) for n, t in TEXT_TABLES[table]])
 
 
 def _ddl(cols: list[tuple[str, str]]) -> str:
@@ -45,22 +46,24 @@ def _ddl(cols: list[tuple[str, str]]) -> str:
 def create_report_tables(spark: SparkSession, database: str, location: str) -> list[str]:
     """Declare the warehouse tables at ``location`` if they are absent.
 
-    Report tables are U+0001 delimited text with ``\\N`` for NULL; the web
+    Report tables are views of U+0001 delimited text with ``\\N`` for NULL; the web
     extract is Parquet; the attack table is Parquet partitioned by year,
-    month, day and hour. Returns the qualified table names.
+    month, day, hour and batch. Returns the qualified table names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    text_opts = (f"OPTIONS (sep '{FIELD_SEP}', nullValue '{NULL_TEXT.replace(chr(92), chr(92) * 2)}', "
-                 "emptyValue '', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')")
     names = []
     for table, cols in TEXT_TABLES.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({_ddl(cols)}) USING csv "
-                  f"{text_opts} LOCATION '{location}/{table}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}_lines` (value STRING) USING text "
+                  f"LOCATION '{location}/{table}'")
+        fields = ", ".join(f"try_cast(nullif(get(split(value, '{FIELD_SEP}', -1), {i}), r'{NULL_TEXT}') AS {kind}) "
+                           f"AS `{name}`" for i, (name, kind) in enumerate(cols))
+        spark.sql(f"CREATE VIEW IF NOT EXISTS `{database}`.`{table}` AS SELECT {fields} "
+                  f"FROM `{database}`.`{table}_lines`")
         names.append(f"{database}.{table}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.web_middle_attack ({_ddl(WEB_EXTRACT)}) "
               f"USING parquet LOCATION '{location}/web_middle_attack'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.attack_list ({_ddl(ATTACK_TABLE)}) "
-              f"USING parquet PARTITIONED BY (year, month, day, hour) "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.attack_list ({_ddl(ATTACK_TABLE)}, batch STRING) "
+              f"USING parquet PARTITIONED BY (year, month, day, hour, batch) "
               f"LOCATION '{location}/attack_list'")
     return names + [f"{database}.web_middle_attack", f"{database}.attack_list"]
 
@@ -69,8 +72,8 @@ def _overwrite_text(spark: SparkSession, df: DataFrame, database: str, location:
                     table: str) -> DataFrame:
     cols = [n for n, _ in TEXT_TABLES[table]]
     write_delimited(df.select(*[F.col(f"`{c}`") for c in cols]), f"{location}/{table}")
-    spark.sql(f"REFRESH TABLE `{database}`.`{table}`")
-    return scan_delimited(spark, f"{location}/{table}", _schema(TEXT_TABLES[table]))
+    spark.sql(f"REFRESH TABLE `{database}`.`{table}_lines`")
+    return scan_delimited(spark, f"{location}/{table}", text_schema(table))
 
 
 def refresh_reports(spark: SparkSession, root: str, as_of=None, database: str | None = None,
@@ -92,7 +95,12 @@ def refresh_reports(spark: SparkSession, root: str, as_of=None, database: str |
     spark.sql(f"REFRESH TABLE `{database}`.web_middle_attack")
     events = reports.report_events(read_table(spark, root, ATTACK_LIST),
                                    spark.read.parquet(extract_path))
+    return write_reports(spark, events, a, database, location)
 
+
+def write_reports(spark: SparkSession, events: DataFrame, a: str | None, database: str,
+                  location: str) -> DataFrame:
+    """Overwrite the horizon, geography, type, hourly and daily reports; return the type report."""
     def horizon_family() -> DataFrame:
         horizons = _overwrite_text(spark, reports.horizon_counts(events, a), database, location,
                                    "middle_result")
@@ -155,8 +163,8 @@ def append_attack_partitions(spark: SparkSession, root: str, target: str | None
     """Append attack rows partitioned by their own time parts; count rows per
     partition read back."""
     path = target or f"{run_dir(spark, 'attack_partitions')}/attack_list"
-    append_partitioned(read_table(spark, root, ATTACK_LIST), path)
-    back = spark.read.parquet(path)
+    append_attacks(read_table(spark, root, ATTACK_LIST), path)
+    back = read_attacks(spark, path)
     return (back.groupBy(*[F.col(p).cast("int").alias(p) for p in TIME_PARTS])
             .agg(F.count(F.lit(1)).alias("rows")))
 
@@ -194,7 +202,7 @@ def read_attack_hour(spark: SparkSession, path: str, year: int, month: int, day:
     """One hour of a warehouse attack table partitioned by year, month, day and
     hour (e.g. written by :func:`append_attack_partitions` or the ingest); only
     that hour's folders are listed and read."""
-    return spark.read.parquet(path).filter(
+    return read_attacks(spark, path).filter(
         (F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)
         & (F.col("hour") == hour))
 
@@ -230,7 +238,7 @@ def export_reports_to_serving(spark: SparkSession, root: str, serving=None, as_o
                 "prediction_dayly_stat", "prediction_hourly_stat"]
     counts = []
     for table in exported:
-        serving.append(scan_delimited(spark, f"{location}/{table}", _schema(TEXT_TABLES[table])),
+        serving.append(scan_delimited(spark, f"{location}/{table}", text_schema(table)),
                        table)
         counts.append(serving.read(table).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(table).alias("table"), "rows"))

@@ -3,14 +3,12 @@
 Two interchangeable stores:
 
 * :class:`JdbcServingStore` writes to a relational database through Spark's
-  JDBC writer (every partition writes in parallel) and merges counters with
-  one transactional ``MERGE`` per batch.
+  JDBC writer (every partition writes in parallel) and merges counters in
+  one transaction per batch.
 * :class:`FileServingStore` keeps the same tables as Parquet folders under a
   shared root, for deployments (and tests) without a database.
 
-Counter updates are replay-safe in both: each batch is applied together with a
-ledger row naming its batch id, and a batch id already in the ledger is
-skipped.
+Both are replay-safe: a batch that is published again counts once.
 """
 
 from __future__ import annotations
@@ -25,6 +23,9 @@ from ..schemas import METRICS, TIME_PARTS
 from ..sources.jdbc import JdbcTarget, append_jdbc, execute_statements
 
 LEDGER = "applied_batches"
+HOURLY, DAILY = "hour_metrics", "day_metrics"
+# Counts that one batch adds; one of the two times is set.
+CHANGES = "business_sys string, time_hour timestamp, time_day date, delta bigint"
 
 
 def counter_deltas(attacks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -73,20 +74,13 @@ def merge_counters(current: DataFrame, deltas: DataFrame, time_col: str, system)
 class FileServingStore:
     """Serving tables as Parquet folders under ``root``.
 
-    Counter tables are versioned: version ``n`` holds the hourly table, the
-    daily table and the ledger of applied batch ids, and is committed when its
-    ledger folder is complete (Spark's ``_SUCCESS`` marker). Readers always
-    use the newest committed version, so a batch's hourly and daily updates
-    become visible together or not at all.
+    Each batch adds a folder of its own to a table, and writing it again replaces
+    that folder only. Counters are the tables at the start plus the counts of every batch.
     """
 
-    # Committed counter versions kept besides the newest one.
-    KEEP_VERSIONS = 1
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._made: list[int] = []
 
     # -- plain tables
     def append(self, df: DataFrame, table: str) -> None:
@@ -102,56 +96,11 @@ class FileServingStore:
         df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={key}")
 
     # -- counters
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _versions(self) -> list[int]:
-        fs, base = self._fs(f"{self.root}/counters")
-        if not fs.exists(base):
-            return []
-        out = []
-        for st in fs.listStatus(base):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(
-                    self._fs(f"{self.root}/counters/{name}/{LEDGER}/_SUCCESS")[1]):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def _version_dir(self, v: int) -> str:
-        return f"{self.root}/counters/v={v:010d}"
-
-    def counters(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Current (hourly, daily, ledger) tables."""
-        v = self._versions()[-1]
-        d = self._version_dir(v)
-        return (self.spark.read.parquet(f"{d}/hour_metrics"),
-                self.spark.read.parquet(f"{d}/day_metrics"),
-                self.spark.read.parquet(f"{d}/{LEDGER}"))
-
-    def _commit(self, hourly: DataFrame, daily: DataFrame, ledger: DataFrame) -> None:
-        versions = self._versions()
-        v = (versions[-1] + 1) if versions else 0
-        d = self._version_dir(v)
-        hourly.write.mode("overwrite").parquet(f"{d}/hour_metrics")
-        daily.write.mode("overwrite").parquet(f"{d}/day_metrics")
-        ledger.write.mode("overwrite").parquet(f"{d}/{LEDGER}")
-        self._made.append(v)
-        self._drop_old_versions()
-
-    def _drop_old_versions(self) -> None:
-        """Delete superseded versions that this store wrote itself in this run;
-        versions written by other runs are never touched."""
-        old = [v for v in self._made[:-(self.KEEP_VERSIONS + 1)]]
-        for v in old:
-            fs, path = self._fs(self._version_dir(v))
-            fs.delete(path, True)
-            self._made.remove(v)
-
     def ensure_counters(self) -> None:
-        """Start empty counters unless some are already committed."""
-        if self._versions():
+        """Start empty counters unless there are some already."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/counters/changes/batch=start/_SUCCESS")
+        if path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             return
         metrics = ", ".join(f"{m} bigint" for m in METRICS)
         self.init_counters(
@@ -160,23 +109,57 @@ class FileServingStore:
 
     def init_counters(self, hourly: DataFrame, daily: DataFrame) -> None:
         """Start the counters from existing hourly and daily tables."""
-        empty = self.spark.createDataFrame([], "batch_id string")
-        self._commit(hourly, daily, empty)
+        hourly.write.parquet(f"{self.root}/counters/{HOURLY}")
+        daily.write.parquet(f"{self.root}/counters/{DAILY}")
+        self.spark.createDataFrame([], CHANGES).write.parquet(f"{self.root}/counters/changes/batch=start")
+
+    def counters(self) -> tuple[DataFrame, DataFrame]:
+        """Current hourly and daily counters: the tables at the start plus all batches."""
+        changes = self.spark.read.schema(f"{CHANGES}, batch string").parquet(f"{self.root}/counters/changes")
+        return tuple(merge_counters(self.spark.read.parquet(f"{self.root}/counters/{table}"),
+                                    changes.where(F.col(time).isNotNull()), time, F.col("business_sys"))
+                     for table, time in ((HOURLY, "time_hour"), (DAILY, "time_day")))
+
+    def apply_batch(self, hourly_deltas: DataFrame, daily_deltas: DataFrame, system: str, batch_id: str) -> None:
+        """Store one batch's counts of both grains in a single write; the same batch
+        again replaces them, so it counts once."""
+        changes = hourly_deltas.unionByName(daily_deltas, allowMissingColumns=True)
+        (changes.select(F.lit(system).alias("business_sys"), "time_hour", "time_day",
+                        F.col("delta").cast("bigint").alias("delta"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/counters/changes/batch={batch_id}"))
+
+
+def _text(value: str) -> str:
+    """A MySQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "''") + "'"
+
+
+def _if_new(batch: str) -> str:
+    return f"NOT EXISTS (SELECT 1 FROM {LEDGER} WHERE batch_id = {_text(batch)})"
+
+
+def table_statements(hourly_table: str, daily_table: str) -> list[str]:
+    """Create the counter tables and the ledger of applied batches where they are absent."""
+    metrics = ", ".join(f"{m} BIGINT" for m in METRICS)
+    return [f"CREATE TABLE IF NOT EXISTS {table} (business_sys VARCHAR(255), {time} {kind}, {metrics}, "
+            f"PRIMARY KEY (business_sys, {time}))"
+            for table, time, kind in ((hourly_table, "time_hour", "DATETIME"), (daily_table, "time_day", "DATE"))
+            ] + [f"CREATE TABLE IF NOT EXISTS {LEDGER} (batch_id VARCHAR(255) PRIMARY KEY)"]
 
-    def apply_batch(self, hourly_deltas: DataFrame, daily_deltas: DataFrame, system,
-                    batch_id: str) -> bool:
-        """Merge one batch of deltas; returns False when ``batch_id`` was applied before."""
-        hourly, daily, ledger = self.counters()
-        if ledger.filter(F.col("batch_id") == batch_id).limit(1).count():
-            return False
-        new_ledger = ledger.unionByName(self.spark.createDataFrame([(batch_id,)], "batch_id string"))
-        self._commit(merge_counters(hourly, hourly_deltas, "time_hour", system),
-                     merge_counters(daily, daily_deltas, "time_day", system), new_ledger)
-        return True
+
+def merge_statement(table: str, stage: str, time: str, system: str, batch: str) -> str:
+    """Add staged counts to a counter table, unless the batch is in the ledger."""
+    return (f"INSERT INTO {table} (business_sys, {time}, attack) "
+            f"SELECT {_text(system)}, {time}, delta FROM {stage} WHERE {_if_new(batch)} "
+            f"ON DUPLICATE KEY UPDATE attack = COALESCE(attack, 0) + VALUES(attack)")
 
 
 class JdbcServingStore:
-    """Serving tables in a relational database reached over JDBC."""
+    """Serving tables in a MySQL database reached over JDBC.
+
+    Rows are staged in parallel; the statements that publish a batch and enter it
+    in the ledger form one transaction, so a batch counts once.
+    """
 
     def __init__(self, spark: SparkSession, db: JdbcTarget, hourly_table: str = "hourly_stat",
                  daily_table: str = "dayly_stat"):
@@ -189,44 +172,37 @@ class JdbcServingStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.db.url, table, properties=self.db.properties())
 
+    def ensure_counters(self) -> None:
+        """Create the counter tables and the ledger where they are absent."""
+        execute_statements(self.spark, self.db, table_statements(self.hourly_table, self.daily_table))
+
+    def init_counters(self, hourly: DataFrame, daily: DataFrame) -> None:
+        """Start the counters from existing hourly and daily tables."""
+        self.ensure_counters()
+        self.append(hourly, self.hourly_table)
+        self.append(daily, self.daily_table)
+
+    def counters(self) -> tuple[DataFrame, DataFrame]:
+        """Current hourly and daily counters."""
+        return self.read(self.hourly_table), self.read(self.daily_table)
+
     def append_batch(self, df: DataFrame, table: str, key: str) -> None:
-        """Insert one batch's rows and record its key in one transaction; a key
-        already in the ledger inserts nothing."""
-        stage = f"stage_rows_{uuid.uuid4().hex[:12]}"
+        """Insert one batch's rows; a batch already in the ledger inserts nothing."""
+        stage, batch = f"stage_rows_{uuid.uuid4().hex[:12]}", f"{table}:{key}"
         append_jdbc(df, self.db, stage)
-        bid = "'" + (table + ":" + key).replace("'", "''") + "'"
+        columns = ", ".join(df.columns)
         execute_statements(self.spark, self.db, [
-            f"INSERT INTO {table} SELECT * FROM {stage} WHERE NOT EXISTS "
-            f"(SELECT 1 FROM {LEDGER} WHERE batch_id = {bid})",
-            f"INSERT INTO {LEDGER} (batch_id) SELECT {bid} FROM (VALUES (1)) v(x) WHERE NOT EXISTS "
-            f"(SELECT 1 FROM {LEDGER} WHERE batch_id = {bid})",
-            f"DROP TABLE {stage}",
-        ])
-
-    def apply_batch(self, hourly_deltas: DataFrame, daily_deltas: DataFrame, system: str,
-                    batch_id: str) -> bool:
-        """Stage the deltas, then merge both grains and record the batch id in one
-        transaction; a batch id already in the ledger changes nothing."""
-        tag = uuid.uuid4().hex[:12]
-        stage_h, stage_d = f"stage_hour_{tag}", f"stage_day_{tag}"
-        append_jdbc(hourly_deltas, self.db, stage_h)
-        append_jdbc(daily_deltas, self.db, stage_d)
-        sys_lit = "'" + system.replace("'", "''") + "'"
-        bid = "'" + batch_id.replace("'", "''") + "'"
-
-        def merge(target: str, stage: str, col: str) -> str:
-            return (f"MERGE INTO {target} t USING (SELECT * FROM {stage} s WHERE NOT EXISTS "
-                    f"(SELECT 1 FROM {LEDGER} l WHERE l.batch_id = {bid})) s "
-                    f"ON t.business_sys = {sys_lit} AND t.{col} = s.{col} "
-                    f"WHEN MATCHED THEN UPDATE SET attack = COALESCE(t.attack, 0) + s.delta "
-                    f"WHEN NOT MATCHED THEN INSERT (business_sys, {col}, attack) "
-                    f"VALUES ({sys_lit}, s.{col}, s.delta)")
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {stage} WHERE {_if_new(batch)}",
+            f"INSERT IGNORE INTO {LEDGER} (batch_id) VALUES ({_text(batch)})",
+            f"DROP TABLE {stage}"])
 
+    def apply_batch(self, hourly_deltas: DataFrame, daily_deltas: DataFrame, system: str, batch_id: str) -> None:
+        """Merge one batch's counts of both grains; a batch in the ledger changes nothing."""
+        tag = uuid.uuid4().hex[:12]
+        append_jdbc(hourly_deltas, self.db, f"stage_hour_{tag}")
+        append_jdbc(daily_deltas, self.db, f"stage_day_{tag}")
         execute_statements(self.spark, self.db, [
-            merge(self.hourly_table, stage_h, "time_hour"),
-            merge(self.daily_table, stage_d, "time_day"),
-            f"INSERT INTO {LEDGER} (batch_id) SELECT {bid} FROM (VALUES (1)) v(x) WHERE NOT EXISTS "
-            f"(SELECT 1 FROM {LEDGER} WHERE batch_id = {bid})",
-            f"DROP TABLE {stage_h}", f"DROP TABLE {stage_d}",
-        ])
-        return True
+            merge_statement(self.hourly_table, f"stage_hour_{tag}", "time_hour", system, batch_id),
+            merge_statement(self.daily_table, f"stage_day_{tag}", "time_day", system, batch_id),
+            f"INSERT IGNORE INTO {LEDGER} (batch_id) VALUES ({_text(batch_id)})",
+            f"DROP TABLE stage_hour_{tag}, stage_day_{tag}"])

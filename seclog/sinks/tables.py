@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TIME_PARTS
 
 
-def append_parquet(df: DataFrame, path: str) -> None:
-    """Append rows to an unpartitioned Parquet table folder."""
-    df.write.mode("append").parquet(path)
+def append_attacks(df: DataFrame, path: str, batch: str | None = None) -> None:
+    """Add attack rows to the warehouse table ``year=/month=/day=/hour=/batch=``.
 
+    Every writer of the table uses this layout: rows go to the hour that they name
+    themselves, and below it to the folder of their batch. Writing the same batch
+    again replaces its folders and nothing else; without a name the batch is new.
+    Rows are first clustered by hour (a ``rebalance``, which splits an hour that
+    grows too large), so each folder gets few, large files.
+    """
+    rows = df.withColumn("batch", F.lit(batch or f"append-{uuid.uuid4().hex}"))
+    (rows.hint("rebalance", *TIME_PARTS).write.mode("overwrite" if batch else "append")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*TIME_PARTS, "batch").parquet(path))
 
-def append_partitioned(df: DataFrame, path: str, parts: list[str] = TIME_PARTS,
-                       table: str | None = None) -> None:
-    """Append rows partitioned dynamically by each row's own ``parts`` values.
 
-    Rows are first clustered by the partition values (a ``rebalance`` on
-    those columns; AQE splits a partition that grows too large), so each
-    task writes few partition folders and each folder gets few, large files
-    instead of one small file per task.
-    """
-    clustered = df.hint("rebalance", *parts)
-    writer = clustered.write.mode("append").partitionBy(*parts).format("parquet")
-    if table:
-        writer.option("path", path).saveAsTable(table)
-    else:
-        writer.save(path)
+def read_attacks(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an attack table written by :func:`append_attacks`."""
+    return spark.read.parquet(path).drop("batch")
 
 
 def append_hour_directory(df: DataFrame, roots: list[str], year: int, month: int, day: int,

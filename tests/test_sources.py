@@ -3,7 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from seclog.sinks.tables import append_hour_directory, append_partitioned
+from seclog.sinks.tables import append_attacks, append_hour_directory
 from seclog.sources.files import (parse_delimited, scan_delimited, scan_parquet, scan_taxonomy,
                                   write_delimited)
 from tests.conftest import rows_of_spark
@@ -47,7 +47,7 @@ def test_hour_folders_read_back_as_one_dataset(spark, small):
 def test_partitioned_append_writes_one_file_per_partition(spark, small):
     path = os.path.join(tempfile.mkdtemp(prefix="parts-"), "t")
     df = spark.read.parquet(f"{small}/attack_list.parquet").repartition(8)
-    append_partitioned(df, path)
+    append_attacks(df, path)
     files = [f for _, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")]
     parts = df.select("year", "month", "day", "hour").distinct().count()
     assert len(files) <= parts + 8

@@ -5,7 +5,9 @@ import tempfile
 import pytest
 
 from seclog.plans import normalise, warehouse as plans
+from seclog.sinks import serving
 from seclog.sinks.serving import FileServingStore, counter_deltas
+from seclog.sinks.tables import append_attacks
 from tests.conftest import assert_same, rows_of_spark
 
 CASES = [
@@ -61,13 +63,12 @@ def test_counter_replay_adds_nothing(spark):
     parts = "year int, month int, day int, hour int"
     b1 = spark.createDataFrame([(2024, 5, 1, 10)] * 3 + [(2024, 5, 1, None)], parts)
     b2 = spark.createDataFrame([(2024, 5, 1, 10)] * 2, parts)
-    assert store.apply_batch(*counter_deltas(b1), "sys", "b1")
-    assert store.apply_batch(*counter_deltas(b2), "sys", "b2")
-    assert not store.apply_batch(*counter_deltas(b2), "sys", "b2")
-    h, d, ledger = store.counters()
+    store.apply_batch(*counter_deltas(b1), "sys", "b1")
+    store.apply_batch(*counter_deltas(b2), "sys", "b2")
+    store.apply_batch(*counter_deltas(b2), "sys", "b2")
+    h, d = store.counters()
     assert [r.attack for r in h.collect()] == [5]
     assert [r.attack for r in d.collect()] == [6]
-    assert sorted(r.batch_id for r in ledger.collect()) == ["b1", "b2"]
 
 
 def test_hour_read_prunes_partitions(spark, small):
@@ -89,14 +90,48 @@ def test_credentials_are_not_printed():
     assert t.properties()["password"] == "not-a-real-secret"
 
 
-def test_counter_store_keeps_only_recent_own_versions(spark):
-    base = tempfile.mkdtemp(prefix="versions-")
-    store = FileServingStore(spark, base)
+def test_counters_read_earlier_stay_readable(spark):
+    store = FileServingStore(spark, tempfile.mkdtemp(prefix="counters-"))
     store.ensure_counters()
-    parts = "year int, month int, day int, hour int"
+    before, _ = store.counters()
     for i in range(4):
-        b = spark.createDataFrame([(2024, 5, 1, i)], parts)
+        b = spark.createDataFrame([(2024, 5, 1, i)], "year int, month int, day int, hour int")
         store.apply_batch(*counter_deltas(b), "sys", f"b{i}")
-    assert len(os.listdir(os.path.join(base, "counters"))) == 2
-    h, _, ledger = store.counters()
-    assert h.count() == 4 and ledger.count() == 4
+    store.ensure_counters()
+    assert before.count() == 0 and store.counters()[0].count() == 4
+
+
+def test_catalog_shows_every_writer_of_the_attack_table(spark, small):
+    location = tempfile.mkdtemp(prefix="catalog-")
+    plans.create_report_tables(spark, "shared_table", location)
+    history = plans.records.typed_attacks(spark.read.parquet(f"{small}/attack_list.parquet"))
+    for batch in [None, "stream-1", "stream-1"]:
+        append_attacks(history, f"{location}/attack_list", batch)
+    spark.sql("MSCK REPAIR TABLE shared_table.attack_list")
+    assert spark.table("shared_table.attack_list").count() == 2 * history.count()
+
+
+def test_catalog_report_tables_keep_quotes_empty_text_and_null(spark):
+    location = tempfile.mkdtemp(prefix="quotes-")
+    plans.create_report_tables(spark, "quotes", location)
+    names = [f"{n} {kind}" for n, kind in plans.MIDDLE_RESULT]
+    rows = [('"a', "", None, 1, 2, 3, 4, 5, 6), ('b"', "\\", ' "c" ', None, 2, 3, 4, 5, 6)]
+    df = spark.createDataFrame(rows, ", ".join(names))
+    plans._overwrite_text(spark, df, "quotes", location, "middle_result")
+    assert rows_of_spark(spark.table("quotes.middle_result")) == rows_of_spark(df)
+
+
+def test_export_reports_to_serving_counts_every_table(spark, small):
+    got = dict(rows_of_spark(plans.export_reports_to_serving(spark, small)))
+    assert len(got) == 6 and all(got.values())
+
+
+def test_mysql_statements():
+    merge = serving.merge_statement("hourly_stat", "stage", "time_hour", "o'neil", "b\\1")
+    assert merge == (
+        "INSERT INTO hourly_stat (business_sys, time_hour, attack) SELECT 'o''neil', time_hour, delta FROM stage "
+        "WHERE NOT EXISTS (SELECT 1 FROM applied_batches WHERE batch_id = 'b\\\\1') "
+        "ON DUPLICATE KEY UPDATE attack = COALESCE(attack, 0) + VALUES(attack)")
+    hourly, daily, ledger = serving.table_statements("hourly_stat", "dayly_stat")
+    assert "PRIMARY KEY (business_sys, time_hour)" in hourly and "time_day DATE" in daily
+    assert ledger.startswith("CREATE TABLE IF NOT EXISTS applied_batches")
