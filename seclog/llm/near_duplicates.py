@@ -5,8 +5,10 @@ bits; the smallest hash of each bin is the signature, and an empty bin borrows
 from a fixed random order of the others (optimal densification). Bands of the
 signature name buckets. In a bucket every document is compared with one centre
 only, so the number of pairs grows with the documents and not with the square of
-a group. Pairs are confirmed on the full shingle sets. A second round with other
-centres adds links between groups that are still apart.
+a group. Pairs are confirmed on the full shingle sets. Further rounds compare groups
+that are still apart, by turns with the documents that have most links so far (the
+original of many edited copies, say) and with centres drawn anew. They end when newly
+drawn centres add no link.
 """
 
 from __future__ import annotations
@@ -25,8 +27,6 @@ from seclog.llm.hashing import mix, shingle_set
 #: Words in a shingle and least similarity (percent) where the caller names none.
 WORDS, PERCENT = 5, 80
 BINS, ROWS = 128, 4
-#: Centres are drawn anew in each round.
-ROUNDS = 2
 
 _EDGES = np.arange(1, BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
 _BORROW = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
@@ -106,25 +106,34 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     # The texts of all candidates are shuffled once; a plan that depended on their number would help small inputs only.
     candidates = buckets.select(F.col("node").alias("doc_id")).distinct().hint("merge")
     wanted = corpus.stored(source.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
-    components, links = None, None
-    for turn in range(ROUNDS):
+    components, links, turn = None, None, 0
+    while True:
         rank = F.xxhash64("node", F.lit(turn), *([F.col("bucket")] if turn else []))
-        centres = (buckets.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node")).alias("c"))
+        members = buckets
+        if turn % 2:
+            ends = links.select(F.explode(F.array("a", "b")).alias("node"))
+            members = buckets.join(ends.groupBy("node").agg(F.count("*").alias("links")), "node", "left")
+            rank = F.struct(-F.coalesce("links", F.lit(0)), rank)
+        centres = (members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node")).alias("c"))
                    .select("bucket", F.col("c.node").alias("centre")))
         pairs = (buckets.join(centres, "bucket").where("node != centre")
                  .groupBy(F.col("centre").alias("a"), F.col("node").alias("b")).agg(F.lit(1).alias("one")).drop("one"))
-        if components is not None:
+        if turn:
             label = components.withColumnRenamed("id", "a").withColumnRenamed("label", "group_a")
             pairs = pairs.join(label, "a", "left").join(
                 components.withColumnRenamed("id", "b").withColumnRenamed("label", "group_b"), "b", "left").where(
                 "coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b")
         pairs = corpus.stored(pairs, "candidate-pairs")
-        found = (pairs.join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-                 .join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(words, percent), "a long, b long"))
-        links = found if links is None else links.unionAll(found)
-        links = corpus.stored(links, "links")
-        components = connected_components(links)
+        found = corpus.stored(
+            pairs.join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(words, percent), "a long, b long"), "links")
+        if not turn or not found.isEmpty():
+            links = found if links is None else links.unionAll(found)
+            components = connected_components(links)
+        elif turn % 2 == 0:
+            break
+        turn += 1
     groups = nodes.join(components.withColumnRenamed("id", "node"), "node", "left").select(
         *same, F.coalesce("label", "node").alias("component_id"))
     return sketches.drop("bands").join(groups, same, "left").select(

@@ -63,3 +63,17 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(7, "a b c", None, None)] * 3 + [(8, "A b c", None, None)], SCHEMA)
     assert sorted(map(tuple, near_duplicates(docs).collect())) == [(7, 1, 7)] * 3 + [(8, 1, 7)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_copies_that_only_resemble_their_original_stay_one_group(spark):
+    """Each copy changes other words, so copies are linked through the original alone."""
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words)]
+    for copy in range(80):
+        changed = {(copy * 7 + 13 * k) % 300 for k in range(16)}
+        texts.append(" ".join(f"x{copy}" if i in changed else w for i, w in enumerate(words)))
+    docs = spark.createDataFrame([(i + 1, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    pairs = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    near = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    assert all(near(pairs[0], p) for p in pairs[1:]) and not near(pairs[1], pairs[2])
+    assert {r.component_id for r in near_duplicates(docs, words=2).collect()} == {1}
