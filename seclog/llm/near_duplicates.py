@@ -6,9 +6,8 @@ from a fixed random order of the others (optimal densification). Bands of the
 signature name buckets. In a bucket every document is compared with one centre
 only, so the number of pairs grows with the documents and not with the square of
 a group. Pairs are confirmed on the full shingle sets. Further rounds compare groups
-that are still apart, by turns with the documents that have most links so far (the
-original of many edited copies, say) and with centres drawn anew. They end when newly
-drawn centres add no link.
+that are still apart: once with the documents that have most links so far (the original
+of many edited copies, say), then with centres drawn anew until these add no link.
 """
 
 from __future__ import annotations
@@ -110,7 +109,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     while True:
         rank = F.xxhash64("node", F.lit(turn), *([F.col("bucket")] if turn else []))
         members = buckets
-        if turn % 2:
+        if turn == 1:
             ends = links.select(F.explode(F.array("a", "b")).alias("node"))
             members = buckets.join(ends.groupBy("node").agg(F.count("*").alias("links")), "node", "left")
             rank = F.struct(-F.coalesce("links", F.lit(0)), rank)
@@ -131,7 +130,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         if not turn or not found.isEmpty():
             links = found if links is None else links.unionAll(found)
             components = connected_components(links)
-        elif turn % 2 == 0:
+        elif turn > 1:
             break
         turn += 1
     groups = nodes.join(components.withColumnRenamed("id", "node"), "node", "left").select(
