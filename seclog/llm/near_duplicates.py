@@ -3,11 +3,13 @@
 Each document's word shingles are hashed once and dealt into bins by their top
 bits; the smallest hash of each bin is the signature, and an empty bin borrows
 from a fixed random order of the others (optimal densification). Bands of the
-signature name buckets. In a bucket every document is compared with one centre
+signature name buckets. In a bucket every document is compared with a few centres
 only, so the number of pairs grows with the documents and not with the square of
-a group. Pairs are confirmed on the full shingle sets. Further rounds compare groups
-that are still apart: once with the documents that have most links so far (the original
-of many edited copies, say), then with centres drawn anew until these add no link.
+a group. Pairs are confirmed on the full shingle sets. The first round takes one
+centre for each bucket. Later rounds compare only groups that are still apart, with
+several centres drawn anew, until these add no link; a document with many links (the
+original of many edited copies, say) is drawn more often. A bucket with no more
+members than a round has centres is thus compared in full.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seclog.llm import corpus
@@ -26,6 +28,11 @@ from seclog.llm.hashing import mix, shingle_set
 #: Words in a shingle and least similarity (percent) where the caller names none.
 WORDS, PERCENT = 5, 80
 BINS, ROWS = 128, 4
+#: Centres of a bucket in each round after the first.
+CENTRES = 8
+
+#: Columns of a link: its documents and the groups they were in.
+LINK = ["a", "b", "group_a", "group_b"]
 
 _EDGES = np.arange(1, BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
 _BORROW = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
@@ -67,21 +74,27 @@ def _confirm(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, centre = None, None
         for batch in batches:
-            a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            linked = []
-            for i, (x, other) in enumerate(zip(a, corpus.byte_rows(batch.column(3)))):
+            a, linked = batch.column("a").to_pylist(), []
+            for i, (x, other) in enumerate(zip(a, corpus.byte_rows(batch.column("text_b")))):
                 if x != last:
-                    last, centre = x, shingle_set(batch.column(2)[i].as_py().encode(), words)
+                    last, centre = x, shingle_set(batch.column("text_a")[i].as_py().encode(), words)
                 leaf = shingle_set(other, words)
                 both = len(np.intersect1d(centre, leaf, assume_unique=True))
                 if both and 100 * both >= percent * (len(centre) + len(leaf) - both):
                     linked.append(i)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([a[i] for i in linked], pa.int64()), pa.array([b[i] for i in linked], pa.int64())],
-                names=["a", "b"])
+            yield batch.select(LINK).take(pa.array(linked, pa.int64()))
     return run
 
 
+def _centres(members: DataFrame, turn: int) -> DataFrame:
+    """The members that the others of their bucket are compared with in this round."""
+    drawn = F.xxhash64("node", *([F.lit(turn), F.col("bucket")] if turn else []))
+    even = (F.shiftrightunsigned(drawn, 11) + 0.5) / F.lit(2.0**53)
+    order = Window.partitionBy("bucket").orderBy(-F.log(even) / (1 + F.col("links")), "node")
+    return (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= (CENTRES if turn else 1))
+            .select("bucket", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("label").alias("group_a")))
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The group of near copies that each document belongs to.
 
@@ -99,41 +112,37 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     # Documents with equal sets are one node, named by the smallest id.
     nodes = corpus.stored(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")), "nodes")
     placed = (sketches.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same])
-              .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")))
+              .dropDuplicates(["doc_id"])
+              .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket")))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = corpus.stored(placed.join(shared, "bucket"), "buckets")
+    grouped = corpus.stored(placed.join(shared, "bucket").groupBy("node", "size").agg(
+        F.collect_list("bucket").alias("buckets"), F.col("node").alias("label"), F.lit(0).cast("long").alias("links")), "groups")
     # The texts of all candidates are shuffled once; a plan that depended on their number would help small inputs only.
-    candidates = buckets.select(F.col("node").alias("doc_id")).distinct().hint("merge")
-    wanted = corpus.stored(source.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
-    components, links, turn = None, None, 0
+    wanted = corpus.stored(source.join(grouped.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
+                           .dropDuplicates(["doc_id"]), "candidate-texts")
+    turn = 0
     while True:
-        rank = F.xxhash64("node", F.lit(turn), *([F.col("bucket")] if turn else []))
-        members = buckets
-        if turn == 1:
-            ends = links.select(F.explode(F.array("a", "b")).alias("node"))
-            members = buckets.join(ends.groupBy("node").agg(F.count("*").alias("links")), "node", "left")
-            rank = F.struct(-F.coalesce("links", F.lit(0)), rank)
-        centres = (members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), "node")).alias("c"))
-                   .select("bucket", F.col("c.node").alias("centre")))
-        pairs = (buckets.join(centres, "bucket").where("node != centre")
-                 .groupBy(F.col("centre").alias("a"), F.col("node").alias("b")).agg(F.lit(1).alias("one")).drop("one"))
-        if turn:
-            label = components.withColumnRenamed("id", "a").withColumnRenamed("label", "group_a")
-            pairs = pairs.join(label, "a", "left").join(
-                components.withColumnRenamed("id", "b").withColumnRenamed("label", "group_b"), "b", "left").where(
-                "coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b")
-        pairs = corpus.stored(pairs, "candidate-pairs")
+        members = grouped.select("node", "size", "label", "links", F.explode("buckets").alias("bucket"))
+        pairs = corpus.stored(
+            members.join(corpus.stored(_centres(members, turn), "centres"), "bucket")
+            .where((F.col("label") != F.col("group_a"))
+                   & (100 * F.least("size", "size_a") >= percent * F.greatest("size", "size_a")))
+            .select("a", F.col("node").alias("b"), "group_a", F.col("label").alias("group_b")).distinct(), "candidate-pairs")
         found = corpus.stored(
             pairs.join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(words, percent), "a long, b long"), "links")
-        if not turn or not found.isEmpty():
-            links = found if links is None else links.unionAll(found)
-            components = connected_components(links)
-        elif turn > 1:
+            .select(*LINK, "text_a", "text_b").mapInArrow(_confirm(words, percent), pairs.select(*LINK).schema), "links")
+        if turn and found.isEmpty():
             break
+        merged = connected_components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
+        ends = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("more"))
+        grouped = corpus.stored(
+            grouped.join(ends, "node", "left")
+            .join(merged.select(F.col("id").alias("label"), F.col("label").alias("joined")), "label", "left")
+            .select("node", "size", "buckets", F.coalesce("joined", "label").alias("label"),
+                    (F.col("links") + F.coalesce("more", F.lit(0))).alias("links")), "groups")
         turn += 1
-    groups = nodes.join(components.withColumnRenamed("id", "node"), "node", "left").select(
+    groups = nodes.join(grouped.select("node", "label"), "node", "left").select(
         *same, F.coalesce("label", "node").alias("component_id"))
     return sketches.drop("bands").join(groups, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
