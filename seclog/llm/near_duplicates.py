@@ -88,8 +88,8 @@ def _confirm(words: int, percent: int):
 
 def _centres(members: DataFrame, turn: int) -> DataFrame:
     """The members that the others of their bucket are compared with in this round."""
-    drawn = F.xxhash64("node", *([F.lit(turn), F.col("bucket")] if turn else []))
-    even = (F.shiftrightunsigned(drawn, 11) + 0.5) / F.lit(2.0**53)
+    # One draw for all buckets, so that buckets with the same members name the same pairs.
+    even = (F.shiftrightunsigned(F.xxhash64("node", F.lit(turn)), 11) + 0.5) / F.lit(2.0**53)
     order = Window.partitionBy("bucket").orderBy(-F.log(even) / (1 + F.col("links")), "node")
     return (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= (CENTRES if turn else 1))
             .select("bucket", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("label").alias("group_a")))
@@ -120,6 +120,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     # The texts of all candidates are shuffled once; a plan that depended on their number would help small inputs only.
     wanted = corpus.stored(source.join(grouped.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
                            .dropDuplicates(["doc_id"]), "candidate-texts")
+    tried = grouped.select(F.col("node").alias("low"), F.col("node").alias("high")).where("false")
     turn = 0
     while True:
         members = grouped.select("node", "size", "label", "links", F.explode("buckets").alias("bucket"))
@@ -127,7 +128,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             members.join(corpus.stored(_centres(members, turn), "centres"), "bucket")
             .where((F.col("label") != F.col("group_a"))
                    & (100 * F.least("size", "size_a") >= percent * F.greatest("size", "size_a")))
-            .select("a", F.col("node").alias("b"), "group_a", F.col("label").alias("group_b")).distinct(), "candidate-pairs")
+            .groupBy(F.least("a", "node").alias("low"), F.greatest("a", "node").alias("high"))
+            .agg(F.min(F.struct("a", F.col("node").alias("b"), "group_a", F.col("label").alias("group_b"))).alias("link"))
+            .join(tried, ["low", "high"], "left_anti").select("low", "high", "link.*"), "candidate-pairs")
+        tried = tried.unionAll(pairs.select("low", "high"))
         found = corpus.stored(
             pairs.join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
