@@ -72,9 +72,6 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     first_byte = pieces.where("byte = 0").first().id
     word = F.col("word")
-    spans = F.flatten(F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(longest), F.length(word) - at + 1)),
-        lambda size: F.struct((at - 1).alias("start"), (at - 1 + size).alias("end"), word.substr(at, size).alias("piece")))))
     table = F.broadcast(pieces.where("piece is not null").select("piece", "id", "score"))
     as_bytes = F.hex(F.encode("piece", "UTF-8"))
     byte_ids = F.transform(F.sequence(F.lit(1), F.length(as_bytes) - 1, F.lit(2)), lambda at: (
@@ -82,7 +79,10 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     edge = F.struct("start", "end",
                     F.coalesce("score", F.length(as_bytes) / 2 * BYTE_SCORE).alias("score"),
                     F.when(F.col("id").isNotNull(), F.array("id")).otherwise(byte_ids).alias("ids"))
-    lattice = (words.where("word != ''").select("word", "occurrences", F.inline(spans))
+    starts = words.where("word != ''").select("word", "occurrences", F.explode(F.sequence(F.lit(0), F.length(word) - 1)).alias("start"))
+    spans = starts.select("*", F.explode(F.sequence(
+        F.col("start") + 1, F.least(F.col("start") + longest, F.length(word)))).alias("end"))
+    lattice = (spans.withColumn("piece", word.substr(F.col("start") + 1, F.col("end") - F.col("start")))
                .join(table, "piece", "left").where("id is not null or end = start + 1")
                .groupBy("word", "occurrences").agg(F.collect_list(edge).alias("edges")))
     path = "struct<score: double, ids: array<int>>"
