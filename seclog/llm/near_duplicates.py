@@ -9,7 +9,10 @@ a group. Pairs are confirmed on the full shingle sets. The first round takes one
 centre for each bucket. Later rounds compare only groups that are still apart, with
 several centres drawn anew, until these add no link; a document with many links (the
 original of many edited copies, say) is drawn more often. A bucket with no more
-members than a round has centres is thus compared in full.
+members than a round has centres is thus compared in full. In larger buckets that
+still hold several groups, every pair of documents from different groups is compared
+at last, so the result does not depend on the centres. The work of this step grows
+with the square of such a bucket; it is dealt out in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -30,6 +33,10 @@ WORDS, PERCENT = 5, 80
 BINS, ROWS = 128, 4
 #: Centres of a bucket in each round after the first.
 CENTRES = 8
+#: Documents of a bucket that are compared with as many others in one cell.
+BLOCK = 512
+#: Shingles whose bits are held for a cell at the same time.
+SLICE = 1 << 16
 
 #: Columns of a link: its documents and the groups they were in.
 LINK = ["a", "b", "group_a", "group_b"]
@@ -86,6 +93,80 @@ def _confirm(words: int, percent: int):
     return run
 
 
+def _shared(sets: list[np.ndarray], others: list[np.ndarray]) -> list[np.ndarray]:
+    """How many shingles each set has in common with each of its others, given by position."""
+    found, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle of one set only is in no intersection.
+    number = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[place]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    both = [np.zeros(len(x), np.int64) for x in others]
+    for start in range(0, int(number.max()) + 1, SLICE):
+        here = (number >= start) & (number < start + SLICE)
+        row, column = owner[here], number[here] - start
+        bits = np.zeros((len(sets), int(column.max()) // 64 + 1), np.uint64)
+        np.bitwise_or.at(bits, (row, column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
+        for i, x in enumerate(others):
+            if len(x):
+                both[i] += np.bitwise_count(bits[x] & bits[i]).sum(axis=1, dtype=np.int64)
+    return both
+
+
+def _compare(words: int, percent: int):
+    """Links between different groups in one cell: within a block, or between two blocks."""
+    def run(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+        bucket, within = np.int64(key[0].as_py()).view(np.uint64), key[1].as_py() == key[2].as_py()
+        node, group, block = (cell.column(c).to_numpy() for c in ("node", "label", "block"))
+        sets = [shingle_set(x, words) for x in corpus.byte_rows(cell.column("text").combine_chunks())]
+        size, bands = np.array([len(s) for s in sets]), np.array([signature(s) for s in sets])
+        # A pair is compared in the first bucket that it shares.
+        earlier = bands[:, :int(np.flatnonzero(bands[0] == bucket)[0])]
+        others = []
+        for i in range(len(sets)):
+            rest = np.arange(i + 1, len(sets))
+            rest = rest[(group[rest] != group[i]) & (within | (block[rest] != block[i]))
+                        & (100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i]))]
+            others.append(rest[~(earlier[rest] == earlier[i]).any(axis=1)])
+        a, b = [], []
+        for i, (x, both) in enumerate(zip(others, _shared(sets, others))):
+            near = x[100 * both >= percent * (size[i] + size[x] - both)]
+            a.append(np.full(len(near), i))
+            b.append(near)
+        a, b = np.concatenate(a), np.concatenate(b)
+        return pa.table([node[a], node[b], group[a], group[b]], names=LINK)
+    return run
+
+
+def _remaining_links(grouped: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """All links between different groups within buckets that have more members than centres."""
+    members = grouped.select("node", "label", F.explode("buckets").alias("bucket"))
+    mixed = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+             .where((F.col("n") > CENTRES) & (F.col("low") != F.col("high")))
+             .select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    places = (members.join(mixed, "bucket").groupBy("node", "label")
+              .agg(F.collect_list(F.struct("bucket", "blocks", block.alias("block"))).alias("places")))
+    cells = (places.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+             .select("node", "label", "text", F.inline("places"))
+             .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+             .select("node", "label", "text", "bucket", "block", F.least("block", "other").alias("first"),
+                     F.greatest("block", "other").alias("second")))
+    # Cells are small but take long, so their bytes must not decide how many share a task.
+    tasks = int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (cells.repartition(tasks, "bucket", "first", "second").groupBy("bucket", "first", "second")
+            .applyInArrow(_compare(words, percent), "a long, b long, group_a long, group_b long"))
+
+
+def _joined(grouped: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups after the linked ones have become one."""
+    merged = connected_components(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("more"))
+    return corpus.stored(
+        grouped.join(ends, "node", "left")
+        .join(merged.select(F.col("id").alias("label"), F.col("label").alias("joined")), "label", "left")
+        .select("node", "size", "buckets", F.coalesce("joined", "label").alias("label"),
+                (F.col("links") + F.coalesce("more", F.lit(0))).alias("links")), "groups")
+
+
 def _centres(members: DataFrame, turn: int) -> DataFrame:
     """The members that the others of their bucket are compared with in this round."""
     # One draw for all buckets, so that buckets with the same members name the same pairs.
@@ -138,14 +219,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             .select(*LINK, "text_a", "text_b").mapInArrow(_confirm(words, percent), pairs.select(*LINK).schema), "links")
         if turn and found.isEmpty():
             break
-        merged = connected_components(found.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
-        ends = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("more"))
-        grouped = corpus.stored(
-            grouped.join(ends, "node", "left")
-            .join(merged.select(F.col("id").alias("label"), F.col("label").alias("joined")), "label", "left")
-            .select("node", "size", "buckets", F.coalesce("joined", "label").alias("label"),
-                    (F.col("links") + F.coalesce("more", F.lit(0))).alias("links")), "groups")
+        grouped = _joined(grouped, found)
         turn += 1
+    grouped = _joined(grouped, corpus.stored(_remaining_links(grouped, wanted, words, percent), "links"))
     groups = nodes.join(grouped.select("node", "label"), "node", "left").select(
         *same, F.coalesce("label", "node").alias("component_id"))
     return sketches.drop("bands").join(groups, same, "left").select(

@@ -77,3 +77,13 @@ def test_copies_that_only_resemble_their_original_stay_one_group(spark):
     near = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
     assert all(near(pairs[0], p) for p in pairs[1:]) and not near(pairs[1], pairs[2])
     assert {r.component_id for r in near_duplicates(docs, words=2).collect()} == {1}
+
+
+def test_few_links_in_a_large_family_are_found(spark):
+    """Pages of one template: each slot has one of two wordings, so few pages are near each other."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"v{k}" if k % 4 == 1 and rng.random() < 0.5 else f"w{k}" for k in range(240)))
+            for i in range(1000)]
+    want = linked_by_pairs(rows, 2)
+    assert sum(i != top for i, (_, top) in want.items()) == 4
+    assert groups(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2)) == want
