@@ -98,36 +98,38 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.length("word")), start, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
-def decode_words(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Add ``decoded``, the text that ``ids`` stand for, to rows told apart by ``word``."""
-    table = F.broadcast(pieces.select("id", F.coalesce(
-        F.encode("piece", "UTF-8"), F.unhex(F.lpad(F.hex("byte"), 2, "0"))).alias("bytes")))
-    parts = (encoded.select("word", "occurrences", "ids", F.posexplode("ids").alias("at", "id")).join(table, "id")
-             .groupBy("word", "occurrences", "ids").agg(F.sort_array(F.collect_list(F.struct("at", "bytes"))).alias("parts")))
-    joined = F.aggregate("parts", F.lit(b""), lambda done, part: F.concat(done, part["bytes"]))
-    return parts.select("word", "occurrences", "ids", F.decode(joined, "UTF-8").alias("decoded"))
-
-
 def encode_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """``doc_id`` and ``ids`` of whole texts, by looking up each word's encoding.
 
-    Shuffles every word of the corpus; where only the vocabulary matters use
+    Shuffles every word of the corpus; where only the distinct words matter use
     :func:`encode_words`. A NULL or empty text has no ids. ``doc_id`` must be unique.
     """
     source = corpus.texts(docs)
+    words = corpus.stored(distinct_words(docs), "words")
+    words = words.repartition(words.count() // WORDS_PER_TASK + 1, "word")
     word = F.concat(F.lit(" "), "chunk")
     placed = (source.where("text != ''").select("doc_id", F.posexplode(F.split("text", " ", -1)).alias("at", "chunk"))
               .select("doc_id", "at", F.posexplode(F.when(F.length(word) <= MAX_WORD, F.array(word)).otherwise(
                   F.regexp_extract_all(word, F.lit(f"(?s).{{1,{MAX_WORD}}}"), F.lit(0)))).alias("part", "word")))
-    ids = (placed.join(encode_words(distinct_words(docs), pieces), "word").groupBy("doc_id")
+    ids = (placed.join(encode_words(words, pieces), "word").groupBy("doc_id")
            .agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("at", "part", "ids"))), lambda x: x["ids"])).alias("ids")))
     return source.select("doc_id").join(ids, "doc_id", "left").select(
         "doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
 
 
+def decode_documents(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded``, the text that the ids of a document stand for."""
+    table = F.broadcast(pieces.select("id", F.coalesce(
+        F.hex(F.encode("piece", "UTF-8")), F.lpad(F.hex("byte"), 2, "0")).alias("code")))
+    parts = (encoded.select("doc_id", F.posexplode_outer("ids").alias("at", "id")).join(table, "id", "left")
+             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "id", "code"))).alias("parts")))
+    text = F.decode(F.unhex(F.array_join(F.transform("parts", lambda x: x["code"]), "")), "UTF-8")
+    # The first word was given a space.
+    return parts.select("doc_id", F.array_compact(F.transform("parts", lambda x: x["id"])).alias("ids"),
+                        F.substring(text, 2, 2**31 - 1).alias("decoded"))
+
+
 def corpus_word_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """The piece encoding of every distinct word of the corpus, and its text decoded again."""
+    """The piece ids of every document of the corpus, and its text decoded from them."""
     pieces = read_pieces(spark)
-    words = corpus.stored(distinct_words(corpus.read(spark, root, "documents")), "words")
-    words = words.repartition(words.count() // WORDS_PER_TASK + 1, "word")
-    return decode_words(encode_words(words, pieces), pieces)
+    return decode_documents(encode_documents(corpus.read(spark, root, "documents"), pieces), pieces)

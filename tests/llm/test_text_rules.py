@@ -99,13 +99,15 @@ def pieces(spark):
 
 
 def test_pieces_round_trip(spark, small, pieces):
-    for r in word_pieces.corpus_word_pieces(spark, small).collect():
-        assert r.decoded == r.word
+    whole = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    assert {r.doc_id: r.decoded for r in word_pieces.corpus_word_pieces(spark, small).collect()} == whole
     texts = [*TEXTS, "two  spaces ", "▁ mark", "emoji \U0001f600"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     table = {r.id: bytes([r.byte]) if r.piece is None else r.piece.encode() for r in pieces.collect()}
-    for r in word_pieces.encode_documents(docs, pieces).collect():
-        assert b"".join(table[i] for i in r.ids).decode()[1:] == (texts[r.doc_id] or "")
+    rows = word_pieces.decode_documents(word_pieces.encode_documents(docs, pieces), pieces).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert b"".join(table[i] for i in r.ids).decode()[1:] == r.decoded == (texts[r.doc_id] or "")
     assert word_pieces.encode_documents(docs.limit(0), pieces).count() == 0
 
 
