@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from seclog.llm.near_duplicates import corpus_near_duplicates, near_duplicates
+from seclog.llm.hashing import shingle_set
+from seclog.llm.near_duplicates import CENTRES, _remaining_links, corpus_near_duplicates, near_duplicates, signature
 
 SCHEMA = "doc_id long, text string, bands string, node int"
 
@@ -79,11 +80,15 @@ def test_copies_that_only_resemble_their_original_stay_one_group(spark):
     assert {r.component_id for r in near_duplicates(docs, words=2).collect()} == {1}
 
 
-def test_few_links_in_a_large_family_are_found(spark):
-    """Pages of one template: each slot has one of two wordings, so few pages are near each other."""
+def test_few_links_in_large_buckets_are_all_found(spark):
+    """Made-up pages of one template: each slot has one of two wordings, so few pages are near each other."""
     rng = random.Random(4)
-    rows = [(i, " ".join(f"v{k}" if k % 4 == 1 and rng.random() < 0.5 else f"w{k}" for k in range(240)))
-            for i in range(1000)]
-    want = linked_by_pairs(rows, 2)
-    assert sum(i != top for i, (_, top) in want.items()) == 4
-    assert groups(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2)) == want
+    rows = [(i, " ".join(f"v{k}" if k % 4 == 1 and rng.random() < 0.5 else f"w{k}" for k in range(120))) for i in range(300)]
+    sets = [shingle_set(t.encode(), 2) for _, t in rows]
+    buckets = [signature(s).view("int64").tolist() for s in sets]
+    members, sets = Counter(b for x in buckets for b in x), [set(s.tolist()) for s in sets]
+    want = {(i, j) for j in range(300) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])
+            and any(members[b] > CENTRES for b in set(buckets[i]) & set(buckets[j]))}
+    apart = spark.createDataFrame([(i, i, b) for i, b in enumerate(buckets)], "node long, label long, buckets array<long>")
+    found = _remaining_links(apart, spark.createDataFrame(rows, "doc_id long, text string"), 2, 80).collect()
+    assert want and {tuple(sorted((r.a, r.b))) for r in found} == want
