@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,38 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A key with at least this share of the rows, one in so many, counts as heavy.
+HEAVY = 1000
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
+    """Inner join of ``rows`` with a stored ``table`` that has one row for each key.
+
+    ``weight`` is a column of ``table``: how many rows have the key. There can be no
+    more than ``HEAVY`` keys with a share of one in ``HEAVY``; these are broadcast, so
+    their rows stay where they are. All others are shuffled.
+    """
+    total = table.agg(F.sum(weight)).first()[0] or 0
+    heavy = F.col(weight) * HEAVY >= total
+    common = F.broadcast(table.where(heavy))
+    rest = rows.join(common.select(key), key, "left_anti")
+    return rows.join(common, key).unionByName(rest.join(table.where(~heavy), key))
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with the file system that the cluster resolves it to."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a full path and the folder's path there, for use in tasks."""
+    scheme, rest = path.split(":", 1)
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
 def binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column end to end, and its row offsets."""
     if pa.types.is_string(column.type):

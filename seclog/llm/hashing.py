@@ -53,7 +53,11 @@ def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(data: bytes) -> np.ndarray:
     """One hash for each word of the text, in order."""
-    starts, ends = word_spans(data)
+    return span_hashes(data, *word_spans(data))
+
+
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for the bytes between each start and end, A-Z in lower case."""
     up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_FOLDED[np.frombuffer(data, np.uint8)] * up[:len(data)], out=sums[1:])
