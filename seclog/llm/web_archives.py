@@ -93,9 +93,10 @@ def _train(date: str):
 def train_dictionary(pages: DataFrame, date: str) -> bytes | None:
     """A dictionary for the records of ``pages``; None if there are none of moderate length.
 
-    It is built from the ``SAMPLE`` records whose page ids have the smallest hashes.
+    It is built from ``SAMPLE`` records, chosen by a hash of the page id from the whole table.
     """
-    sample = (pages.where(F.octet_length("html") <= SAMPLE_BYTES)
+    share = F.pmod(F.xxhash64("page_id"), F.lit(max(1, pages.count()))) < 2 * SAMPLE
+    sample = (pages.where(share & (F.octet_length("html") <= SAMPLE_BYTES))
               .orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE).select("page_id", "url", "html"))
     found = sample.mapInArrow(_train(date), "dictionary binary").first()
     return found and bytes(found[0])
