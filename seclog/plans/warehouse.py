@@ -21,10 +21,13 @@ from ..operators import bruteforce, forecast, records, reports
 from ..schemas import ATTACK_COLUMNS, ATTACK_TABLE, MIDDLE_RESULT, REPORT_TABLES, TIME_PARTS, WEB_EXTRACT
 from ..session import run_dir
 from ..sinks.serving import FileServingStore, counter_deltas
-from ..sinks.tables import append_attacks, append_hour_directory, read_attacks, save_taxonomy
+from ..sinks.batches import one_of
+from ..sinks.tables import (append_attacks, append_hour_directory, attack_table, read_attacks, read_taxonomy,
+                            replace_hours, save_taxonomy)
 from ..sources.files import FIELD_SEP, NULL_TEXT, scan_delimited, write_delimited
 from ..tables import (ATTACK_LIST, DAY_METRICS, HOUR_METRICS, IDS_TAXONOMY, LOGIN_EVENTS,
                       WEB_REQUESTS, read_table)
+from .normalise import ALL_ATTACK_RECORDS_SQL, all_attack_records
 from .reporting import EVENTS_SQL, _AS_OF_BOTH, _horizons_sql, default_as_of
 
 _SQL_TYPES = {"STRING": T.StringType(), "BIGINT": T.LongType(), "INT": T.IntegerType(),
@@ -47,8 +50,8 @@ def create_report_tables(spark: SparkSession, database: str, location: str) -> l
     """Declare the warehouse tables at ``location`` if they are absent.
 
     Report tables are views of U+0001 delimited text with ``\\N`` for NULL; the web
-    extract is Parquet; the attack table is Parquet partitioned by year,
-    month, day, hour and batch. Returns the qualified table names.
+    extract is Parquet; the attack table is a view of Parquet files in a folder for each
+    batch, partitioned by year, month, day and hour. Returns the qualified table names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
@@ -62,12 +65,24 @@ def create_report_tables(spark: SparkSession, database: str, location: str) -> l
         names.append(f"{database}.{table}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.web_middle_attack ({_ddl(WEB_EXTRACT)}) "
               f"USING parquet LOCATION '{location}/web_middle_attack'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.attack_list ({_ddl(ATTACK_TABLE)}, batch STRING) "
-              f"USING parquet PARTITIONED BY (year, month, day, hour, batch) "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.attack_batches ({_ddl(ATTACK_TABLE)}, batch STRING) "
+              f"USING parquet PARTITIONED BY (batch, year, month, day, hour) "
               f"LOCATION '{location}/attack_list'")
+    show_attacks(spark, database, location)
     return names + [f"{database}.web_middle_attack", f"{database}.attack_list"]
 
 
+def show_attacks(spark: SparkSession, database: str, location: str) -> None:
+    """Bring the catalog's ``attack_list`` up to date with the attack table at ``location``."""
+    table = attack_table(spark, f"{location}/attack_list")
+    batches = table.batches()
+    if batches:
+        spark.sql(f"MSCK REPAIR TABLE `{database}`.attack_batches")
+    columns = ", ".join(f"`{name}`" for name, _ in ATTACK_TABLE)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.attack_list AS SELECT {columns} FROM `{database}`.attack_batches "
+              f"WHERE {one_of('batch', batches)} AND NOT ({table.skipped()})")
+
+
 def _overwrite_text(spark: SparkSession, df: DataFrame, database: str, location: str,
                     table: str) -> DataFrame:
     cols = [n for n, _ in TEXT_TABLES[table]]
@@ -155,20 +170,38 @@ def load_ids_taxonomy(spark: SparkSession, root: str, target: str | None = None)
                                                        "subcategory", "subdesc")
     path = target or f"{run_dir(spark, 'taxonomy')}/typetable"
     save_taxonomy(tax, path)
-    schema = "id string, catdesc string, subdesc string, category string, subcategory string"
-    return spark.read.schema(schema).parquet(path)
+    return read_taxonomy(spark, path)
 
 
 def append_attack_partitions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append attack rows partitioned by their own time parts; count rows per
     partition read back."""
     path = target or f"{run_dir(spark, 'attack_partitions')}/attack_list"
-    append_attacks(read_table(spark, root, ATTACK_LIST), path)
-    back = read_attacks(spark, path)
+    rows = read_table(spark, root, ATTACK_LIST)
+    append_attacks(rows, path)
+    back = read_attacks(spark, path, rows.schema)
     return (back.groupBy(*[F.col(p).cast("int").alias(p) for p in TIME_PARTS])
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def backfill_attack_partitions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Run detection again over the archived feeds and replace the hours that they cover.
+
+    An hour (as rows name it) with a new record gets all its new records and loses its
+    old rows; the files of other hours are not touched. A ``target`` that is no attack table yet starts
+    with the attack history. Returns the number of attacks of each hour and type in
+    the table, and whether the hour was replaced.
+    """
+    table = attack_table(spark, target or f"{run_dir(spark, 'backfill')}/attack_list")
+    if not table.batches():
+        append_attacks(records.typed_attacks(read_table(spark, root, ATTACK_LIST)), table.path, "history")
+    replace_hours(table, all_attack_records(spark, root))
+    rows = table.read()
+    new = F.col("batch") == table.replacements()[-1]["batch"]
+    return (rows.groupBy(*TIME_PARTS, "attack_type")
+            .agg(F.count("*").alias("attacks"), F.bool_or(new).alias("replaced")))
+
+
 def latest_hour_parts(attacks: DataFrame) -> tuple[int, int, int, int] | None:
     """The latest (year, month, day, hour) partition value present."""
     top = (attacks.filter(F.col("year").isNotNull() & F.col("month").isNotNull()
@@ -279,6 +312,14 @@ LOAD_IDS_TAXONOMY_SQL = "SELECT id, catdesc, subdesc, category, subcategory FROM
 APPEND_ATTACK_PARTITIONS_SQL = """
 SELECT year, month, day, hour, count(*)::BIGINT AS rows FROM attack_list GROUP BY ALL"""
 
+BACKFILL_ATTACK_PARTITIONS_SQL = f"""
+WITH new AS ({ALL_ATTACK_RECORDS_SQL}), hours AS (SELECT DISTINCT year, month, day, hour FROM new)
+SELECT year, month, day, hour, attack_type, count(*)::BIGINT AS attacks, true AS replaced FROM new GROUP BY ALL
+UNION ALL
+SELECT year, month, day, hour, attack_type, count(*)::BIGINT, false FROM attack_list a
+WHERE NOT EXISTS (SELECT 1 FROM hours h WHERE h.year IS NOT DISTINCT FROM a.year AND h.month IS NOT DISTINCT FROM a.month
+                  AND h.day IS NOT DISTINCT FROM a.day AND h.hour IS NOT DISTINCT FROM a.hour) GROUP BY ALL"""
+
 SCAN_ATTACK_HOUR_SQL = """
 SELECT a.* FROM attack_list a JOIN (
   SELECT year, month, day, hour FROM attack_list

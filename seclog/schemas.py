@@ -109,3 +109,5 @@ WEB_EXTRACT = [("attack_type", "STRING"), ("collecttime", "STRING"),
 ATTACK_TABLE = ([(c, "TIMESTAMP" if c in ("attack_time", "end_time") else
                   "DOUBLE" if c in COORDINATES else "STRING") for c in ATTACK_COLUMNS]
                 + [(p, "INT") for p in TIME_PARTS])
+ATTACK_SCHEMA = _struct([(c, {"TIMESTAMP": T.TimestampType(), "DOUBLE": D, "STRING": S, "INT": I}[kind])
+                         for c, kind in ATTACK_TABLE])

@@ -17,15 +17,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.times import day_from_parts, hour_from_parts
 from ..schemas import METRICS, TIME_PARTS
 from ..sources.jdbc import JdbcTarget, append_jdbc, execute_statements
+from .batches import BatchTable
 
 LEDGER = "applied_batches"
 HOURLY, DAILY = "hour_metrics", "day_metrics"
 # Counts that one batch adds; one of the two times is set.
-CHANGES = "business_sys string, time_hour timestamp, time_day date, delta bigint"
+CHANGES = T.StructType([T.StructField("business_sys", T.StringType()), T.StructField("time_hour", T.TimestampType()),
+                        T.StructField("time_day", T.DateType()), T.StructField("delta", T.LongType())])
+#: Batches of counts that are kept apart; beyond these they are added up into one.
+UNFOLDED = 200
 
 
 def counter_deltas(attacks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,13 +79,25 @@ def merge_counters(current: DataFrame, deltas: DataFrame, time_col: str, system)
 class FileServingStore:
     """Serving tables as Parquet folders under ``root``.
 
-    Each batch adds a folder of its own to a table, and writing it again replaces
-    that folder only. Counters are the tables at the start plus the counts of every batch.
+    Each batch adds a folder of its own to a table. An ingest stores a batch in all its
+    tables before it publishes it. Counters are the tables at the start plus the counts of
+    every batch. ``published`` is the folder that lists published batches; the ingest names the
+    list of its attack table here, so that both show a batch together.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, published: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._published = published or f"{self.root}/published"
+        self._changes = self._table("counters/changes", CHANGES)
+
+    def _table(self, name: str, schema: T.StructType | None = None) -> BatchTable:
+        return BatchTable(self.spark, f"{self.root}/{name}", schema, published=self._published)
+
+    def publish(self, key: str) -> None:
+        """Let readers see what a batch stored in any of the tables."""
+        self._changes.publish(key)
+        self.fold_counters()
 
     # -- plain tables
     def append(self, df: DataFrame, table: str) -> None:
@@ -88,45 +105,62 @@ class FileServingStore:
         self.append_batch(df, table, f"append-{uuid.uuid4().hex}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}").drop("batch")
+        return self._table(table).read().drop("batch")
 
-    def append_batch(self, df: DataFrame, table: str, key: str) -> None:
+    def append_batch(self, df: DataFrame, table: str, key: str, publish: bool = True) -> None:
         """Write one batch's rows under their own folder; writing the same
-        batch again replaces them."""
-        df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={key}")
+        batch again replaces them. Without ``publish``, readers see them after :meth:`publish`."""
+        self._table(table).write(df, key)
+        if publish:
+            self.publish(key)
 
     # -- counters
     def ensure_counters(self) -> None:
         """Start empty counters unless there are some already."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/counters/changes/batch=start/_SUCCESS")
-        if path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-            return
-        metrics = ", ".join(f"{m} bigint" for m in METRICS)
-        self.init_counters(
-            self.spark.createDataFrame([], f"business_sys string, time_hour timestamp, {metrics}"),
-            self.spark.createDataFrame([], f"business_sys string, time_day date, {metrics}"))
+        if not self._changes.published("start"):
+            metrics = ", ".join(f"{m} bigint" for m in METRICS)
+            self.init_counters(
+                self.spark.createDataFrame([], f"business_sys string, time_hour timestamp, {metrics}"),
+                self.spark.createDataFrame([], f"business_sys string, time_day date, {metrics}"))
 
     def init_counters(self, hourly: DataFrame, daily: DataFrame) -> None:
-        """Start the counters from existing hourly and daily tables."""
-        hourly.write.parquet(f"{self.root}/counters/{HOURLY}")
-        daily.write.parquet(f"{self.root}/counters/{DAILY}")
-        self.spark.createDataFrame([], CHANGES).write.parquet(f"{self.root}/counters/changes/batch=start")
+        """Start the counters from existing hourly and daily tables.
+
+        They count as started once both are written, so a set-up that stopped can be run again.
+        """
+        hourly.write.mode("overwrite").parquet(f"{self.root}/counters/{HOURLY}")
+        daily.write.mode("overwrite").parquet(f"{self.root}/counters/{DAILY}")
+        self._changes.write(self.spark.createDataFrame([], CHANGES), "start")
+        self._changes.publish("start")
 
     def counters(self) -> tuple[DataFrame, DataFrame]:
         """Current hourly and daily counters: the tables at the start plus all batches."""
-        changes = self.spark.read.schema(f"{CHANGES}, batch string").parquet(f"{self.root}/counters/changes")
+        changes = self._changes.read()
         return tuple(merge_counters(self.spark.read.parquet(f"{self.root}/counters/{table}"),
                                     changes.where(F.col(time).isNotNull()), time, F.col("business_sys"))
                      for table, time in ((HOURLY, "time_hour"), (DAILY, "time_day")))
 
-    def apply_batch(self, hourly_deltas: DataFrame, daily_deltas: DataFrame, system: str, batch_id: str) -> None:
+    def apply_batch(self, hourly_deltas: DataFrame, daily_deltas: DataFrame, system: str, batch_id: str,
+                    publish: bool = True) -> None:
         """Store one batch's counts of both grains in a single write; the same batch
         again replaces them, so it counts once."""
         changes = hourly_deltas.unionByName(daily_deltas, allowMissingColumns=True)
-        (changes.select(F.lit(system).alias("business_sys"), "time_hour", "time_day",
-                        F.col("delta").cast("bigint").alias("delta"))
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/counters/changes/batch={batch_id}"))
+        self._changes.write(changes.select(F.lit(system).alias("business_sys"), "time_hour", "time_day",
+                                           F.col("delta").cast("bigint").alias("delta")).coalesce(1), batch_id)
+        if publish:
+            self.publish(batch_id)
+
+    def fold_counters(self, most: int = UNFOLDED) -> None:
+        """Add up the counts of all batches into one, if there are more than ``most``.
+
+        Readers then open one folder for them. A folded batch that is stored again adds nothing.
+        """
+        changes, batches = len(self._changes.replacements()), self._changes.batches()
+        if len(batches) > most:
+            folded = f"folded-{uuid.uuid4().hex}"
+            sums = self._changes.stored_rows(batches).groupBy("business_sys", "time_hour", "time_day")
+            self._changes.write(sums.agg(F.sum("delta").alias("delta")).coalesce(1), folded)
+            self._changes.replace(folded, changes, gone=batches)
 
 
 def _text(value: str) -> str:
@@ -186,7 +220,10 @@ class JdbcServingStore:
         """Current hourly and daily counters."""
         return self.read(self.hourly_table), self.read(self.daily_table)
 
-    def append_batch(self, df: DataFrame, table: str, key: str) -> None:
+    def publish(self, key: str) -> None:
+        """Nothing to do: each of a batch's transactions shows its rows by itself."""
+
+    def append_batch(self, df: DataFrame, table: str, key: str, publish: bool = True) -> None:
         """Insert one batch's rows; a batch already in the ledger inserts nothing."""
         stage, batch = f"stage_rows_{uuid.uuid4().hex[:12]}", f"{table}:{key}"
         append_jdbc(df, self.db, stage)
@@ -196,7 +233,8 @@ class JdbcServingStore:
             f"INSERT IGNORE INTO {LEDGER} (batch_id) VALUES ({_text(batch)})",
             f"DROP TABLE {stage}"])
 
-    def apply_batch(self, hourly_deltas: DataFrame, daily_deltas: DataFrame, system: str, batch_id: str) -> None:
+    def apply_batch(self, hourly_deltas: DataFrame, daily_deltas: DataFrame, system: str, batch_id: str,
+                    publish: bool = True) -> None:
         """Merge one batch's counts of both grains; a batch in the ledger changes nothing."""
         tag = uuid.uuid4().hex[:12]
         append_jdbc(hourly_deltas, self.db, f"stage_hour_{tag}")

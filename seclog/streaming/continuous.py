@@ -5,9 +5,9 @@ static taxonomy), so they can stay a streaming DataFrame end to end:
 
 * :func:`stateless_records` decodes, detects, enriches (stream-static
   broadcast join) and normalises the three feeds;
-* :func:`write_records` appends them with Spark's file sink, partitioned by
-  year, month, day and hour; the sink's own metadata log makes the output
-  exactly-once across restarts;
+* :func:`write_records` appends them to the attack table, each micro-batch under its own
+  name, so a repeated one adds nothing. (Spark's file sink would hide all rows that
+  other writers put into the table.)
 * :func:`running_counts` keeps per-period totals as Structured Streaming
   state. There is no watermark, so a late record always updates its original
   hour and day; the state holds one row per distinct (year, month, day, hour),
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.times import day_from_parts, day_start_utc, hour_from_parts
 from ..operators import enrich, records
 from ..schemas import TIME_PARTS
+from ..sinks.tables import append_attacks
 from ..sources import messages as msgs
 
 
@@ -38,10 +39,11 @@ def stateless_records(messages: DataFrame, taxonomy: DataFrame | None = None) ->
     return records.merge_feeds(*parts)
 
 
-def write_records(recs: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
-    """Append streamed records to a Parquet table partitioned by the time parts."""
-    return (recs.writeStream.format("parquet").partitionBy(*TIME_PARTS)
-            .option("path", path).option("checkpointLocation", checkpoint)
+def write_records(recs: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str = "records"):
+    """Append streamed records to the attack table at ``path``. ``name`` tells this stream's
+    batches from those of other writers; a new checkpoint needs a new one."""
+    return (recs.writeStream.foreachBatch(lambda df, batch: append_attacks(df, path, f"{name}-{batch:012d}"))
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 
 

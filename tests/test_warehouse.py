@@ -13,6 +13,7 @@ from tests.conftest import assert_same, rows_of_spark
 CASES = [
     ("refresh_reports", plans.REFRESH_REPORTS_SQL),
     ("load_ids_taxonomy", plans.LOAD_IDS_TAXONOMY_SQL),
+    ("backfill_attack_partitions", plans.BACKFILL_ATTACK_PARTITIONS_SQL),
     ("append_attack_partitions", plans.APPEND_ATTACK_PARTITIONS_SQL),
     ("scan_attack_hour", plans.SCAN_ATTACK_HOUR_SQL),
     ("report_text_round_trip", plans.REPORT_TEXT_ROUND_TRIP_SQL),
@@ -107,7 +108,7 @@ def test_catalog_shows_every_writer_of_the_attack_table(spark, small):
     history = plans.records.typed_attacks(spark.read.parquet(f"{small}/attack_list.parquet"))
     for batch in [None, "stream-1", "stream-1"]:
         append_attacks(history, f"{location}/attack_list", batch)
-    spark.sql("MSCK REPAIR TABLE shared_table.attack_list")
+    plans.show_attacks(spark, "shared_table", location)
     assert spark.table("shared_table.attack_list").count() == 2 * history.count()
 
 
