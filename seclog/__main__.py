@@ -11,11 +11,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import detection, forecasting, investigation, messages, normalise, reporting, summaries, warehouse
+from .plans import detection, discovery, forecasting, investigation, messages, normalise, reporting, summaries, warehouse
 from .session import build_session
 from .streaming import jobs as streaming_jobs
 
-MODULES = [detection, normalise, reporting, forecasting, messages, warehouse, summaries, investigation,
+MODULES = [detection, normalise, reporting, forecasting, messages, warehouse, summaries, investigation, discovery,
            streaming_jobs]
 
 
