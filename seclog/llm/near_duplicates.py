@@ -3,16 +3,15 @@
 Each document's word shingles are hashed once and dealt into bins by their top
 bits; the smallest hash of each bin is the signature, and an empty bin borrows
 from a fixed random order of the others (optimal densification). Bands of the
-signature name buckets. In a bucket every document is compared with a few centres
-only, so the number of pairs grows with the documents and not with the square of
-a group. Pairs are confirmed on the full shingle sets. The first round takes one
-centre for each bucket. Later rounds compare only groups that are still apart, with
-several centres drawn anew, until these add no link; a document with many links (the
-original of many edited copies, say) is drawn more often. A bucket with no more
-members than a round has centres is thus compared in full. In larger buckets that
-still hold several groups, every pair of documents from different groups is compared
-at last, so the result does not depend on the centres. The work of this step grows
-with the square of such a bucket; it is dealt out in cells of bounded size.
+signature name buckets. In a bucket every document is compared with one centre
+only, so the candidate pairs form stars, and their number grows with the documents and not
+with the square of a group.
+
+Most buckets hold a single group after that. In the others, documents outside the largest
+group are compared with all that are not in their own group, so the result does not
+depend on the centres. This is done on bitmaps of the shingles, in cells of bounded size. A
+bitmap shows how many shingles two documents can share at most, so only pairs that may be
+near copies are left, and only their texts are read. All links are confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog.llm import corpus
@@ -31,12 +30,10 @@ from seclog.llm.hashing import mix, shingle_set
 #: Words in a shingle and least similarity (percent) where the caller names none.
 WORDS, PERCENT = 5, 80
 BINS, ROWS = 128, 4
-#: Centres of a bucket in each round after the first.
-CENTRES = 8
+#: Bits of a document's bitmap of shingles.
+BITS = 2048
 #: Documents of a bucket that are compared with as many others in one cell.
-BLOCK = 512
-#: Shingles whose bits are held for a cell at the same time.
-SLICE = 1 << 16
+BLOCK = 1024
 
 #: Columns of a link: its documents and the groups they were in.
 LINK = ["a", "b", "group_a", "group_b"]
@@ -72,8 +69,38 @@ def _sketch(words: int):
             ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(ids[:, k]) for k in range(3)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *bands])))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *bands]))),
+                 pa.array([bitmap(s) for s in sets], pa.binary())],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
+    return run
+
+
+def bitmap(shingles: np.ndarray) -> bytes:
+    """One bit for each value that the top bits of a shingle's hash can take."""
+    bits = np.zeros(BITS, bool)
+    bits[shingles >> np.uint64(65 - BITS.bit_length())] = True
+    return np.packbits(bits).tobytes()
+
+
+def _bitmaps(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
+
+
+def may_be_near(size: np.ndarray, bits: np.ndarray, other_size: np.ndarray, other_bits: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets can be similar enough: each bit that only one has is a shingle that the other lacks."""
+    only = np.bitwise_count(bits & ~other_bits).sum(axis=-1, dtype=np.int64)
+    other_only = np.bitwise_count(other_bits & ~bits).sum(axis=-1, dtype=np.int64)
+    both = np.minimum(size - only, other_size - other_only)
+    return 100 * both >= percent * (size + other_size - both)
+
+
+def _possible(percent: int):
+    """Candidate pairs that their bitmaps don't rule out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = may_be_near(batch.column("size_a").to_numpy(), _bitmaps(batch.column("bits_a")),
+                               batch.column("size_b").to_numpy(), _bitmaps(batch.column("bits_b")), percent)
+            yield batch.select(LINK).filter(pa.array(near))
     return run
 
 
@@ -93,87 +120,78 @@ def _confirm(words: int, percent: int):
     return run
 
 
-def _shared(sets: list[np.ndarray], others: list[np.ndarray]) -> list[np.ndarray]:
-    """How many shingles each set has in common with each of its others, given by position."""
-    found, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # A shingle of one set only is in no intersection.
-    number = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[place]
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    both = [np.zeros(len(x), np.int64) for x in others]
-    for start in range(0, int(number.max()) + 1, SLICE):
-        here = (number >= start) & (number < start + SLICE)
-        row, column = owner[here], number[here] - start
-        bits = np.zeros((len(sets), int(column.max()) // 64 + 1), np.uint64)
-        np.bitwise_or.at(bits, (row, column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
-        for i, x in enumerate(others):
-            if len(x):
-                both[i] += np.bitwise_count(bits[x] & bits[i]).sum(axis=1, dtype=np.int64)
-    return both
-
-
-def _compare(words: int, percent: int):
-    """Links between different groups in one cell: within a block, or between two blocks."""
-    def run(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-        bucket, within = np.int64(key[0].as_py()).view(np.uint64), key[1].as_py() == key[2].as_py()
-        node, group, block = (cell.column(c).to_numpy() for c in ("node", "label", "block"))
-        sets = [shingle_set(x, words) for x in corpus.byte_rows(cell.column("text").combine_chunks())]
-        size, bands = np.array([len(s) for s in sets]), np.array([signature(s) for s in sets])
-        # A pair is compared in the first bucket that it shares.
-        earlier = bands[:, :int(np.flatnonzero(bands[0] == bucket)[0])]
-        others = []
-        for i in range(len(sets)):
-            rest = np.arange(i + 1, len(sets))
-            rest = rest[(group[rest] != group[i]) & (within | (block[rest] != block[i]))
-                        & (100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i]))]
-            others.append(rest[~(earlier[rest] == earlier[i]).any(axis=1)])
-        a, b = [], []
-        for i, (x, both) in enumerate(zip(others, _shared(sets, others))):
-            near = x[100 * both >= percent * (size[i] + size[x] - both)]
-            a.append(np.full(len(near), i))
-            b.append(near)
-        a, b = np.concatenate(a), np.concatenate(b)
-        return pa.table([node[a], node[b], group[a], group[b]], names=LINK)
+def _compare(percent: int):
+    """Possible links of one cell: of its asking documents with the held ones of other groups."""
+    def run(cell: pa.Table) -> pa.Table:
+        node, label, size = (cell.column(c).to_numpy() for c in ("node", "label", "size"))
+        asks, outside = (cell.column(c).to_numpy() for c in ("asks", "outside"))
+        bits = _bitmaps(cell.column("bits"))
+        held, pairs = np.flatnonzero(~asks), []
+        for i in np.flatnonzero(asks):
+            # Two documents outside the largest group both ask; the smaller one is answered.
+            others = held[(label[held] != label[i]) & (~outside[held] | (node[held] > node[i]))]
+            others = others[may_be_near(size[i], bits[i], size[others], bits[others], percent)]
+            pairs.append(np.stack([np.full(len(others), i), others]))
+        a, b = np.concatenate([np.empty((2, 0), np.int64), *pairs], axis=1)
+        return pa.table([node[a], node[b], label[a], label[b]], names=LINK)
     return run
 
 
-def _remaining_links(grouped: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """All links between different groups within buckets that have more members than centres."""
+def _remaining_pairs(grouped: DataFrame, percent: int) -> DataFrame:
+    """Possible links between different groups that share a bucket of more than two.
+
+    ``grouped`` has ``node``, ``label``, ``size``, ``bits`` and ``buckets``.
+    """
     members = grouped.select("node", "label", F.explode("buckets").alias("bucket"))
-    mixed = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-             .where((F.col("n") > CENTRES) & (F.col("low") != F.col("high")))
-             .select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    places = (members.join(mixed, "bucket").groupBy("node", "label")
-              .agg(F.collect_list(F.struct("bucket", "blocks", block.alias("block"))).alias("places")))
-    cells = (places.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
-             .select("node", "label", "text", F.inline("places"))
-             .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-             .select("node", "label", "text", "bucket", "block", F.least("block", "other").alias("first"),
-                     F.greatest("block", "other").alias("second")))
-    # Cells are small but take long, so their bytes must not decide how many share a task.
-    tasks = int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (cells.repartition(tasks, "bucket", "first", "second").groupBy("bucket", "first", "second")
-            .applyInArrow(_compare(words, percent), "a long, b long, group_a long, group_b long"))
+    sizes = members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    mixed = (sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("largest"))
+             .where((F.col("n") > 2) & (F.col("largest.n") < F.col("n")))
+             .select("bucket", F.col("largest.label").alias("main"), F.ceil(F.col("n") / BLOCK).alias("held_blocks"),
+                     F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("asking_blocks")))
+    outside = F.col("label") != F.col("main")
+    places = (members.join(mixed, "bucket").groupBy("node")
+              .agg(F.collect_list(F.struct("bucket", outside.alias("outside"), "held_blocks", "asking_blocks")).alias("places")))
+    placed = (places.join(grouped.select("node", "label", "size", "bits"), "node")
+              .select("node", "label", "size", "bits", F.inline("places")))
+    block = lambda turn, blocks: F.pmod(F.xxhash64("node", F.lit(turn)), blocks)
+    each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    columns = ["node", "label", "size", "bits", "outside", "bucket"]
+    held = placed.select(*columns, F.lit(False).alias("asks"), block(0, "held_blocks").alias("held"), each("asking_blocks").alias("asking"))
+    asking = placed.where("outside").select(*columns, F.lit(True).alias("asks"), each("held_blocks").alias("held"), block(1, "asking_blocks").alias("asking"))
+    return (held.unionByName(asking).groupBy("bucket", "held", "asking")
+            .applyInArrow(_compare(percent), "a long, b long, group_a long, group_b long").dropDuplicates(["a", "b"]))
+
+
+def _links(pairs: DataFrame, source: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the given pairs that are near copies."""
+    pairs = corpus.stored(pairs, "possible-pairs")
+    named = corpus.stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "documents-in-pairs")
+    texts = corpus.stored(source.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts-in-pairs")
+    return corpus.stored(
+        pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .select(*LINK, "text_a", "text_b").mapInArrow(_confirm(words, percent), pairs.select(*LINK).schema), "links")
+
+
+def _star_pairs(grouped: DataFrame, percent: int) -> DataFrame:
+    """Each member of a bucket with the bucket's centre, unless their bitmaps rule them out."""
+    members = grouped.select("node", "size", F.explode("buckets").alias("bucket"))
+    # One draw for all buckets, so that buckets with the same members name the same pairs.
+    centres = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node"), "node", "size")).alias("centre"))
+    pairs = (members.join(centres, "bucket").select(F.col("centre.node").alias("a"), F.col("node").alias("b"), "size", F.col("centre.size").alias("size_a"))
+             .where((F.col("a") != F.col("b")) & (100 * F.least("size", "size_a") >= percent * F.greatest("size", "size_a")))
+             .select("a", "b").distinct())
+    end = lambda name: grouped.select(F.col("node").alias(name), F.col("node").alias(f"group_{name}"),
+                                      F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
+    return pairs.join(end("a"), "a").join(end("b"), "b").mapInArrow(_possible(percent), "a long, b long, group_a long, group_b long")
 
 
 def _joined(grouped: DataFrame, links: DataFrame) -> DataFrame:
     """Groups after the linked ones have become one."""
     merged = connected_components(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("more"))
     return corpus.stored(
-        grouped.join(ends, "node", "left")
-        .join(merged.select(F.col("id").alias("label"), F.col("label").alias("joined")), "label", "left")
-        .select("node", "size", "buckets", F.coalesce("joined", "label").alias("label"),
-                (F.col("links") + F.coalesce("more", F.lit(0))).alias("links")), "groups")
-
-
-def _centres(members: DataFrame, turn: int) -> DataFrame:
-    """The members that the others of their bucket are compared with in this round."""
-    # One draw for all buckets, so that buckets with the same members name the same pairs.
-    even = (F.shiftrightunsigned(F.xxhash64("node", F.lit(turn)), 11) + 0.5) / F.lit(2.0**53)
-    order = Window.partitionBy("bucket").orderBy(-F.log(even) / (1 + F.col("links")), "node")
-    return (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= (CENTRES if turn else 1))
-            .select("bucket", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("label").alias("group_a")))
+        grouped.join(merged.select(F.col("id").alias("label"), F.col("label").alias("joined")), "label", "left")
+        .withColumn("label", F.coalesce("joined", "label")).select(grouped.columns), "groups")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -188,43 +206,21 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """
     source = corpus.texts(docs)
     sketches = corpus.stored(source.mapInArrow(
-        _sketch(words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
+        _sketch(words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits binary"), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     # Documents with equal sets are one node, named by the smallest id.
     nodes = corpus.stored(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")), "nodes")
-    placed = (sketches.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same])
-              .dropDuplicates(["doc_id"])
-              .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket")))
+    single = (sketches.join(nodes.select(F.col("node").alias("doc_id"), *same), ["doc_id", *same])
+              .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "bits", "bands"))
+    placed = single.select("node", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    grouped = corpus.stored(placed.join(shared, "bucket").groupBy("node", "size").agg(
-        F.collect_list("bucket").alias("buckets"), F.col("node").alias("label"), F.lit(0).cast("long").alias("links")), "groups")
-    # The texts of all candidates are shuffled once; a plan that depended on their number would help small inputs only.
-    wanted = corpus.stored(source.join(grouped.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
-                           .dropDuplicates(["doc_id"]), "candidate-texts")
-    tried = grouped.select(F.col("node").alias("low"), F.col("node").alias("high")).where("false")
-    turn = 0
-    while True:
-        members = grouped.select("node", "size", "label", "links", F.explode("buckets").alias("bucket"))
-        pairs = corpus.stored(
-            members.join(corpus.stored(_centres(members, turn), "centres"), "bucket")
-            .where((F.col("label") != F.col("group_a"))
-                   & (100 * F.least("size", "size_a") >= percent * F.greatest("size", "size_a")))
-            .groupBy(F.least("a", "node").alias("low"), F.greatest("a", "node").alias("high"))
-            .agg(F.min(F.struct("a", F.col("node").alias("b"), "group_a", F.col("label").alias("group_b"))).alias("link"))
-            .join(tried, ["low", "high"], "left_anti").select("low", "high", "link.*"), "candidate-pairs")
-        tried = tried.unionAll(pairs.select("low", "high"))
-        found = corpus.stored(
-            pairs.join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select(*LINK, "text_a", "text_b").mapInArrow(_confirm(words, percent), pairs.select(*LINK).schema), "links")
-        if turn and found.isEmpty():
-            break
-        grouped = _joined(grouped, found)
-        turn += 1
-    grouped = _joined(grouped, corpus.stored(_remaining_links(grouped, wanted, words, percent), "links"))
+    buckets = placed.join(shared, "bucket").groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    grouped = corpus.stored(single.drop("bands").join(buckets, "node").withColumn("label", F.col("node")), "groups")
+    grouped = _joined(grouped, _links(_star_pairs(grouped, percent), source, words, percent))
+    grouped = _joined(grouped, _links(_remaining_pairs(grouped, percent), source, words, percent))
     groups = nodes.join(grouped.select("node", "label"), "node", "left").select(
         *same, F.coalesce("label", "node").alias("component_id"))
-    return sketches.drop("bands").join(groups, same, "left").select(
+    return sketches.drop("bands", "bits").join(groups, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

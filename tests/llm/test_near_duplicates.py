@@ -2,10 +2,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from seclog.llm.hashing import shingle_set
-from seclog.llm.near_duplicates import CENTRES, _remaining_links, corpus_near_duplicates, near_duplicates, signature
+from seclog.llm.near_duplicates import (_links, _remaining_pairs, bitmap, corpus_near_duplicates, near_duplicates,
+                                        signature)
 
 SCHEMA = "doc_id long, text string, bands string, node int"
 
@@ -88,7 +90,29 @@ def test_few_links_in_large_buckets_are_all_found(spark):
     buckets = [signature(s).view("int64").tolist() for s in sets]
     members, sets = Counter(b for x in buckets for b in x), [set(s.tolist()) for s in sets]
     want = {(i, j) for j in range(300) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])
-            and any(members[b] > CENTRES for b in set(buckets[i]) & set(buckets[j]))}
-    apart = spark.createDataFrame([(i, i, b) for i, b in enumerate(buckets)], "node long, label long, buckets array<long>")
-    found = _remaining_links(apart, spark.createDataFrame(rows, "doc_id long, text string"), 2, 80).collect()
+            and any(members[b] > 2 for b in set(buckets[i]) & set(buckets[j]))}
+    apart = spark.createDataFrame([(i, i, len(s), bytearray(bitmap(shingle_set(t.encode(), 2))), b) for (i, t), s, b in zip(rows, sets, buckets)],
+                                  "node long, label long, size long, bits binary, buckets array<long>")
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = _links(_remaining_pairs(apart, 80), texts, 2, 80).collect()
     assert want and {tuple(sorted((r.a, r.b))) for r in found} == want
+
+
+def test_large_family_below_the_limit(spark):
+    """Thousands of made-up copies of one text, most of them less than 80 % alike; links are rare."""
+    rng = np.random.default_rng(6)
+    size, copies = 150, 2500
+    changed = rng.random((copies, size)) < 0.06
+    texts = [" ".join(f"c{i}x{k}" if c else f"w{k}" for k, c in enumerate(row)) for i, row in enumerate(changed)]
+    shared = (~changed[:, 1:] & ~changed[:, :-1]).astype(np.float32)
+    both = shared @ shared.T
+    near = 100 * both >= 80 * (2 * (size - 1) - both)
+    assert 0.001 < near.mean() < 0.5
+    label = np.arange(copies)
+    while True:
+        lower = np.where(near, label, copies).min(axis=1)
+        if (lower == label).all():
+            break
+        label = lower
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, words=2).collect()} == dict(enumerate(label.tolist()))
