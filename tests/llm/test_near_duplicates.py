@@ -107,6 +107,7 @@ def test_large_family_below_the_limit(spark):
     shared = (~changed[:, 1:] & ~changed[:, :-1]).astype(np.float32)
     both = shared @ shared.T
     near = 100 * both >= 80 * (2 * (size - 1) - both)
+    np.fill_diagonal(near, True)
     assert 0.001 < near.mean() < 0.5
     label = np.arange(copies)
     while True:
