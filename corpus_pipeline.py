@@ -3,11 +3,16 @@
 Every stage takes and returns rows with the columns of ``documents``, except for the
 last, which returns the packed token pieces. Stages are written out and read again
 in between, so each can be resumed and inspected by itself.
+
+A row without ``doc_id`` is left out. A NULL or empty text is scored like any other; as it has
+no words, it is nobody's copy, and if it is kept it packs as its end token alone. Texts of any
+length are used whole. A row that occurs several times is kept once. An empty table gives
+an empty result at every stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog.llm import corpus, near_duplicates, packing, quality, repeats, toxicity
@@ -31,14 +36,24 @@ def harmless_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("doc_id = component_id"))
+    """Keep the first document of each group of near copies, and one row of each document."""
+    return _only(docs, near_duplicates.near_duplicates(docs).where("doc_id = component_id")).dropDuplicates(["doc_id"])
+
+
+def _whole_characters(kept: Column) -> Column:
+    """Text from bytes that were cut within characters: what is left of these goes.
+
+    Such remains turn into U+FFFD and are removed; those that the text had before are set aside meanwhile.
+    """
+    text = F.replace(F.replace(kept.cast("string"), F.lit("\x01"), F.lit("\x01a")), F.lit("\ufffd"), F.lit("\x01b"))
+    whole = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    return F.replace(F.replace(whole, F.lit("\x01b"), F.lit("\ufffd")), F.lit("\x01a"), F.lit("\x01"))
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out of a text that stand earlier in the corpus; characters stay whole."""
     kept = repeats.remove_repeats(docs).where("n_removed > 0").dropDuplicates(["doc_id"]).select(
-        "doc_id", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("kept"))
+        "doc_id", _whole_characters(F.col("kept")).alias("kept"))
     joined = docs.where("doc_id is not null").join(kept, "doc_id", "left")
     text = F.coalesce("kept", "text")
     new = {"text": text, "n_chars": F.length(text).cast("long")}
