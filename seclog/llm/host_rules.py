@@ -22,6 +22,8 @@ MAX_REPEATED = 20
 MAX_SYMBOLS = 50
 #: Shrunk failure rate from which a host is rejected.
 MAX_HOST_RATE = 0.5
+#: Largest weight of the prior, in documents.
+MAX_WEIGHT = 1000.0
 WINDOW = 5
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -75,16 +77,30 @@ def text_counts(docs: DataFrame, *more: str | Column) -> DataFrame:
         | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
 
 
+def prior_weight(mean: float, both: float) -> float:
+    """How many documents the beta prior counts for.
+
+    ``mean`` is the hosts' average failure rate, ``both`` the average chance that two different
+    documents of a host both fail. Were all hosts alike, ``both`` would be the square of ``mean``,
+    however small they are; only what exceeds that is a difference between hosts.
+    """
+    if both <= mean * mean or mean >= 1:
+        return MAX_WEIGHT
+    alike = (both - mean * mean) / (mean - mean * mean)
+    return min(max(1 / alike - 1, 1.0), MAX_WEIGHT)
+
+
 def host_rates(counts: DataFrame) -> DataFrame:
     """Documents, failures and shrunk failure rate of each host; rows without host are left out."""
     failed = F.col("base_failed") | (100 * F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words"))
     hosts = (counts.where("host is not null").groupBy("host")
              .agg(F.count("*").alias("n_docs"), F.sum(failed.cast("long")).alias("n_failed")))
-    rate = F.col("n_failed") / F.col("n_docs")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("spread")).first()
-    mean, spread = prior.mean or 0.0, prior.spread or 0.0
-    # Method of moments; equal rates mean a strong prior, and one host alone has none.
-    weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread else 1.0
+    n, x = F.col("n_docs"), F.col("n_failed")
+    # A host with one document doesn't show how hosts differ.
+    prior = hosts.agg(F.avg(F.when(n > 1, x / n)).alias("mean"), F.avg(x / n).alias("any_mean"),
+                      F.avg(F.when(n > 1, x / n * (x - 1) / (n - 1))).alias("both")).first()
+    mean = (prior.any_mean or 0.0) if prior.mean is None else prior.mean
+    weight = prior_weight(mean, prior.both or 0.0)
     return hosts.withColumn("rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
 
 

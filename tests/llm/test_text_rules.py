@@ -44,6 +44,24 @@ def test_bad_host_is_rejected_and_small_host_is_not(spark):
     assert kept["fine", True] == 200 and kept["bad", True] == 0 and kept["tiny", True] == 1
 
 
+def test_chance_among_many_tiny_hosts_rejects_none(spark):
+    """Hosts of three documents that all fail at 30 % differ by chance alone, so 2 failures of 3 prove nothing."""
+    failures = [0] * 343 + [1] * 441 + [2] * 189 + [3] * 27
+    counts = spark.createDataFrame(
+        [(f"h{i}", k < n, 0, 20) for i, n in enumerate(failures) for k in range(3)],
+        "host string, base_failed boolean, n_symbols long, n_words long")
+    rates = {r.host: r.rate for r in host_rules.host_rates(counts).collect()}
+    assert len(rates) == 1000 and max(rates.values()) < host_rules.MAX_HOST_RATE
+
+
+def test_prior_weight_recovers_the_spread_of_hosts():
+    rng = np.random.default_rng(5)
+    n = rng.integers(2, 40, 200_000)
+    x = rng.binomial(n, rng.beta(3, 7, len(n)))
+    assert abs(host_rules.prior_weight((x / n).mean(), (x / n * (x - 1) / (n - 1)).mean()) - 10) < 0.5
+    assert host_rules.prior_weight(0.3, 0.09) == host_rules.prior_weight(0.0, 0.0) == host_rules.MAX_WEIGHT
+
+
 def test_top_k_equals_all_products(spark, odd):
     from pyspark.sql import functions as F
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{odd}/embeddings.parquet").collect()]
