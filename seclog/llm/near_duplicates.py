@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,9 +121,22 @@ def _confirm(words: int, percent: int):
     return run
 
 
+def _padded(column: pa.ChunkedArray, filler: int) -> np.ndarray:
+    """Lists as rows of a matrix."""
+    sizes = pc.list_value_length(column).to_numpy()
+    out = np.full((len(sizes), sizes.max(initial=0)), filler)
+    out[np.arange(out.shape[1]) < sizes[:, None]] = pc.list_flatten(column).to_numpy()
+    return out
+
+
 def _compare(percent: int):
-    """Possible links of one cell: of its asking documents with the held ones of other groups."""
+    """Possible links of one cell: of its asking documents with the held ones of other groups.
+
+    Documents that share several buckets are compared in the first of them.
+    """
     def run(cell: pa.Table) -> pa.Table:
+        bucket = cell.column("bucket")[0].as_py()
+        earlier = _padded(cell.column("earlier"), bucket)
         node, label, size = (cell.column(c).to_numpy() for c in ("node", "label", "size"))
         asks, outside = (cell.column(c).to_numpy() for c in ("asks", "outside"))
         bits = _bitmaps(cell.column("bits"))
@@ -131,6 +145,8 @@ def _compare(percent: int):
             # Two documents outside the largest group both ask; the smaller one is answered.
             others = held[(label[held] != label[i]) & (~outside[held] | (node[held] > node[i]))]
             others = others[may_be_near(size[i], bits[i], size[others], bits[others], percent)]
+            mine = earlier[i][earlier[i] != bucket]
+            others = others[~(earlier[others][:, :, None] == mine).any(axis=(1, 2))]
             pairs.append(np.stack([np.full(len(others), i), others]))
         a, b = np.concatenate([np.empty((2, 0), np.int64), *pairs], axis=1)
         return pa.table([node[a], node[b], label[a], label[b]], names=LINK)
@@ -152,14 +168,15 @@ def _remaining_pairs(grouped: DataFrame, percent: int) -> DataFrame:
     places = (members.join(mixed, "bucket").groupBy("node")
               .agg(F.collect_list(F.struct("bucket", outside.alias("outside"), "held_blocks", "asking_blocks")).alias("places")))
     placed = (places.join(grouped.select("node", "label", "size", "bits"), "node")
-              .select("node", "label", "size", "bits", F.inline("places")))
+              .select("node", "label", "size", "bits", F.col("places.bucket").alias("shared"), F.inline("places"))
+              .withColumn("earlier", F.filter("shared", lambda other: other < F.col("bucket"))))
     block = lambda turn, blocks: F.pmod(F.xxhash64("node", F.lit(turn)), blocks)
     each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
-    columns = ["node", "label", "size", "bits", "outside", "bucket"]
+    columns = ["node", "label", "size", "bits", "outside", "bucket", "earlier"]
     held = placed.select(*columns, F.lit(False).alias("asks"), block(0, "held_blocks").alias("held"), each("asking_blocks").alias("asking"))
     asking = placed.where("outside").select(*columns, F.lit(True).alias("asks"), each("held_blocks").alias("held"), block(1, "asking_blocks").alias("asking"))
     return (held.unionByName(asking).groupBy("bucket", "held", "asking")
-            .applyInArrow(_compare(percent), "a long, b long, group_a long, group_b long").dropDuplicates(["a", "b"]))
+            .applyInArrow(_compare(percent), "a long, b long, group_a long, group_b long"))
 
 
 def _links(pairs: DataFrame, source: DataFrame, words: int, percent: int) -> DataFrame:
