@@ -2,9 +2,8 @@
 
 Every distinct word is cut into substrings of bounded length, which are joined to
 the piece table; what joins are the edges of the word's lattice. The edges are
-grouped by word, and a fold over the end positions keeps the best path to each of
-them (Viterbi). Only distinct words are shuffled, and the piece table, which is as
-large as the vocabulary, is broadcast.
+grouped by word, and a fold over them in order of their ends keeps the best path to each
+position (Viterbi). The piece table, which is as large as the vocabulary, is broadcast.
 """
 
 from __future__ import annotations
@@ -12,14 +11,14 @@ from __future__ import annotations
 import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seclog.llm import corpus
 
 MODEL = "piece_bpe_32k.model"
-#: Longer words are encoded in stretches of this many characters.
-MAX_WORD = 64
+#: Characters of a word whose substrings are made at a time. Longer words are named by their hash.
+STRETCH = 64
 #: Largest vocabulary that is broadcast.
 MAX_PIECES = 1_000_000
 #: Distinct words in a partition; their lattices are held in memory at the same time.
@@ -50,83 +49,91 @@ def read_pieces(spark: SparkSession, path: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "piece string, id int, score double, byte int")
 
 
+def word_key(word: Column) -> Column:
+    """A short name of a word: the word itself, or the SHA-256 hash of a long one."""
+    return F.when(F.length(word) <= STRETCH, word).otherwise(F.sha2(word, 256))
+
+
 def distinct_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``occurrences`` over all texts; a word starts with the space before it.
 
     The first word of a text gets a space too, as the model was trained.
     """
-    chunks = corpus.texts(docs).where("text != ''").select(
-        F.explode(F.split("text", " ", -1)).alias("chunk")).groupBy("chunk").agg(F.count("*").alias("n"))
-    word = F.concat(F.lit(" "), "chunk")
-    return (chunks.select(F.explode(F.when(F.length(word) <= MAX_WORD, F.array(word)).otherwise(
-        F.regexp_extract_all(word, F.lit(f"(?s).{{1,{MAX_WORD}}}"), F.lit(0)))).alias("word"), "n")
-        .groupBy("word").agg(F.sum("n").alias("occurrences")))
+    return (corpus.texts(docs).where("text != ''").select(F.explode(F.split("text", " ", -1)).alias("chunk"))
+            .groupBy("chunk").agg(F.count("*").alias("occurrences"))
+            .select(F.concat(F.lit(" "), "chunk").alias("word"), "occurrences"))
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Add ``ids``, the most probable cut of each distinct ``word``.
+    """``key``, ``occurrences`` and ``ids``, the most probable cut of each distinct word, whatever its length.
 
-    ``words`` has ``word`` and ``occurrences``. Characters outside the vocabulary
+    ``words`` has ``word`` and ``occurrences``; ``key`` is the word's :func:`word_key`. Of equally
+    probable cuts the one with the longer last piece counts. Characters outside the vocabulary
     become their bytes. NULL and empty words are left out.
     """
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     first_byte = pieces.where("byte = 0").first().id
-    word = F.col("word")
     table = F.broadcast(pieces.where("piece is not null").select("piece", "id", "score"))
     as_bytes = F.hex(F.encode("piece", "UTF-8"))
     byte_ids = F.transform(F.sequence(F.lit(1), F.length(as_bytes) - 1, F.lit(2)), lambda at: (
         F.conv(as_bytes.substr(at, F.lit(2)), 16, 10).cast("int") + first_byte))
-    edge = F.struct("start", "end",
+    edge = F.struct((F.col("from") + F.col("end")).alias("end"), (F.col("from") + F.col("start")).alias("start"),
                     F.coalesce("score", F.length(as_bytes) / 2 * BYTE_SCORE).alias("score"),
                     F.when(F.col("id").isNotNull(), F.array("id")).otherwise(byte_ids).alias("ids"))
-    starts = words.where("word != ''").select("word", "occurrences", F.explode(F.sequence(F.lit(0), F.length(word) - 1)).alias("start"))
-    spans = starts.select("*", F.explode(F.sequence(
-        F.col("start") + 1, F.least(F.col("start") + longest, F.length(word)))).alias("end"))
-    lattice = (spans.withColumn("piece", word.substr(F.col("start") + 1, F.col("end") - F.col("start")))
-               .join(table, "piece", "left").where("id is not null or end = start + 1")
-               .groupBy("word", "occurrences").agg(F.collect_list(edge).alias("edges")))
-    path = "struct<score: double, ids: array<int>>"
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids"))).cast(f"array<{path}>")
-
-    def extend(best, end):
-        ways = F.transform(F.filter("edges", lambda e: e["end"] == end), lambda e: F.struct(
-            (F.get(best, e["start"])["score"] + e["score"]).alias("score"),
-            F.concat(F.get(best, e["start"])["ids"], e["ids"]).alias("ids")))
-        return F.concat(best, F.array(F.array_max(ways))).cast(f"array<{path}>")
-
-    return lattice.select("word", "occurrences", F.aggregate(
-        F.sequence(F.lit(1), F.length("word")), start, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
+    stretches = (words.where("word != ''").withColumn("key", word_key(F.col("word")))
+                 .select("key", "occurrences", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1, F.lit(STRETCH))).alias("from"))
+                 .select("key", "occurrences", "from", F.col("word").substr(F.col("from") + 1, F.lit(STRETCH + longest - 1)).alias("part"),
+                         F.least(F.lit(STRETCH), F.length("word") - F.col("from")).alias("starts")))
+    spans = (stretches.select("*", F.explode(F.sequence(F.lit(0), F.col("starts") - 1)).alias("start"))
+             .select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.length("part")))).alias("end"))
+             .select("key", "occurrences", "from", "start", "end",
+                     F.col("part").substr(F.col("start") + 1, F.col("end") - F.col("start")).alias("piece")))
+    lattice = (spans.join(table, "piece", "left").where("id is not null or end = start + 1")
+               .groupBy("key", "occurrences").agg(F.sort_array(F.collect_list(edge)).alias("edges")))
+    path = "array<struct<score: double, at: int, ids: array<int>>>"
+    start = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("at"), F.array().cast("array<int>").alias("ids"))).cast(path)
+
+    def extend(best: Column, e: Column) -> Column:
+        """``best`` holds the best paths to the last positions, as far back as a piece can reach."""
+        last = F.element_at(best, -1)
+        before = F.element_at(best, e["start"] - last["at"] - 1)
+        way = F.array(F.struct((before["score"] + e["score"]).alias("score"), e["end"].alias("at"),
+                               F.concat(before["ids"], e["ids"]).alias("ids")))
+        return (F.when(e["end"] > last["at"], F.concat(F.slice(best, F.greatest(F.size(best) - longest + 1, F.lit(1)), longest), way))
+                .when(before["score"] + e["score"] > last["score"], F.concat(F.slice(best, 1, F.size(best) - 1), way))
+                .otherwise(best).cast(path))
+
+    return lattice.select("key", "occurrences", F.aggregate(
+        "edges", start, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
 def encode_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """``doc_id`` and ``ids`` of whole texts, by looking up each word's encoding.
 
-    Shuffles every word of the corpus; where only the distinct words matter use
-    :func:`encode_words`. A NULL or empty text has no ids. ``doc_id`` must be unique.
+    Shuffles the words of the corpus, except for the most frequent ones; where only the distinct
+    words matter use :func:`encode_words`. A NULL or empty text has no ids. Repeated rows come out
+    as often as they came in, and rows that share only their ``doc_id`` each keep their own text.
     """
-    source = corpus.texts(docs)
+    source = corpus.texts(docs).withColumn("version", F.xxhash64("text"))
     words = corpus.stored(distinct_words(docs), "words")
-    words = words.repartition(words.count() // WORDS_PER_TASK + 1, "word")
-    word = F.concat(F.lit(" "), "chunk")
-    placed = (source.where("text != ''").select("doc_id", F.posexplode(F.split("text", " ", -1)).alias("at", "chunk"))
-              .select("doc_id", "at", F.posexplode(F.when(F.length(word) <= MAX_WORD, F.array(word)).otherwise(
-                  F.regexp_extract_all(word, F.lit(f"(?s).{{1,{MAX_WORD}}}"), F.lit(0)))).alias("part", "word")))
-    ids = (placed.join(encode_words(words, pieces), "word").groupBy("doc_id")
-           .agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("at", "part", "ids"))), lambda x: x["ids"])).alias("ids")))
-    return source.select("doc_id").join(ids, "doc_id", "left").select(
+    words = words.repartition(words.count() // WORDS_PER_TASK + 1, word_key(F.col("word")))
+    encoded = corpus.stored(encode_words(words, pieces), "encoded-words")
+    placed = (source.where("text != ''").select("doc_id", "version", F.posexplode(F.split("text", " ", -1)).alias("at", "chunk"))
+              .select("doc_id", "version", "at", word_key(F.concat(F.lit(" "), "chunk")).alias("key")))
+    # A set, so that the words of repeated rows count once.
+    ids = (corpus.lookup(placed, encoded, "key", "occurrences").groupBy("doc_id", "version")
+           .agg(F.flatten(F.transform(F.sort_array(F.collect_set(F.struct("at", "ids"))), lambda x: x["ids"])).alias("ids")))
+    return source.select("doc_id", "version").join(ids, ["doc_id", "version"], "left").select(
         "doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
 
 
 def decode_documents(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``doc_id``, ``ids`` and ``decoded``, the text that the ids of a document stand for."""
-    table = F.broadcast(pieces.select("id", F.coalesce(
-        F.hex(F.encode("piece", "UTF-8")), F.lpad(F.hex("byte"), 2, "0")).alias("code")))
-    parts = (encoded.select("doc_id", F.posexplode_outer("ids").alias("at", "id")).join(table, "id", "left")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "id", "code"))).alias("parts")))
-    text = F.decode(F.unhex(F.array_join(F.transform("parts", lambda x: x["code"]), "")), "UTF-8")
+    """``doc_id``, ``ids`` and ``decoded``, the text that the ids of a row stand for; nothing is shuffled."""
+    table = {r.id: r.piece.encode().hex() if r.byte is None else f"{r.byte:02x}" for r in pieces.collect()}
+    codes = F.split(F.lit(",".join(table.get(i, "") for i in range(max(table) + 1))), ",")
+    text = F.decode(F.unhex(F.array_join(F.transform("ids", lambda i: F.get(codes, i)), "")), "UTF-8")
     # The first word was given a space.
-    return parts.select("doc_id", F.array_compact(F.transform("parts", lambda x: x["id"])).alias("ids"),
-                        F.substring(text, 2, 2**31 - 1).alias("decoded"))
+    return encoded.select("doc_id", "ids", F.substring(text, 2, 2**31 - 1).alias("decoded"))
 
 
 def corpus_word_pieces(spark: SparkSession, root: str) -> DataFrame:

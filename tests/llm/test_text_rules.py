@@ -1,3 +1,4 @@
+import hashlib
 import json
 import os
 import re
@@ -131,16 +132,28 @@ def test_pieces_round_trip(spark, small, pieces):
 
 def test_cut_is_the_most_probable(spark, pieces):
     score = {r.piece: r.score for r in pieces.collect() if r.piece is not None}
-    words = [" internationalisation", " the", " straßenbahn", " zzzxqy"]
+    # Made up for the test: a long address and a long run of Chinese text, both without a space.
+    long = [" https://example.org/" + "archive/internationalisation-of-strings/" * 5, " " + "中国的人在一个大学里学习新的语言" * 12]
+    words = [" internationalisation", " the", " straßenbahn", " zzzxqy", *long]
 
     def best(word):
         top = [0.0] + [float("-inf")] * len(word)
         for end in range(1, len(word) + 1):
             for start in range(max(0, end - 16), end):
-                top[end] = max(top[end], top[start] + score.get(word[start:end], float("-inf")))
+                unknown = len(word[start:end].encode()) * word_pieces.BYTE_SCORE if end == start + 1 else float("-inf")
+                top[end] = max(top[end], top[start] + score.get(word[start:end], unknown))
         return top[-1]
 
-    table = {r.id: r.score for r in pieces.collect()}
-    rows = word_pieces.encode_words(spark.createDataFrame([(w, 1) for w in words], "word string, occurrences long"), pieces)
-    for r in rows.collect():
-        assert sum(table[i] for i in r.ids) == pytest.approx(best(r.word))
+    table = {r.id: word_pieces.BYTE_SCORE if r.piece is None else r.score for r in pieces.collect()}
+    names = {hashlib.sha256(w.encode()).hexdigest() if len(w) > word_pieces.STRETCH else w: w for w in words}
+    rows = word_pieces.encode_words(spark.createDataFrame([(w, 1) for w in words], "word string, occurrences long"), pieces).collect()
+    assert {r.key for r in rows} == set(names)
+    for r in rows:
+        assert sum(table[i] for i in r.ids) == pytest.approx(best(names[r.key]))
+
+
+def test_repeated_rows_keep_their_own_text(spark, pieces):
+    rows = [(1, "one two"), (1, "one two"), (1, "three"), (2, None), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = word_pieces.decode_documents(word_pieces.encode_documents(docs, pieces), pieces).collect()
+    assert sorted((r.doc_id, r.decoded) for r in got) == sorted((i, t or "") for i, t in rows)
