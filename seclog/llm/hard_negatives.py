@@ -139,7 +139,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
         asked = (anchors.groupBy("width", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(parts)).alias("part"))
                  .agg(F.collect_list(F.struct(*names)).alias("anchors"))
                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-        return (asked.join(held, ["width", "block"]).select("anchors", "vec_id", "label", "v")
+        # Blocks of vectors look small to the planner, which would gather all of them to broadcast them.
+        return (asked.join(held.hint("merge"), ["width", "block"]).select("anchors", "vec_id", "label", "v")
                 .mapInArrow(_search(columns, choose, *settings), ", ".join(f"{c} long" for c in columns)))
 
     anchors = usable.where("asks").select("vec_id", "label", "v", "width")
@@ -147,7 +148,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     place = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("score"), "positive_id"))
     near = (near.withColumn("place", place).where(F.col("place") <= positives)
             .groupBy("vec_id").agg(F.collect_list(F.struct("positive_id", "score")).alias("positives")))
-    found = compare(anchors.join(corpus.stored(near, "positives"), "vec_id"),
+    found = compare(anchors.join(corpus.stored(near, "positives").hint("merge"), "vec_id"),
                     ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"],
                     nearest_unlike, negatives, percent)
     rank = F.row_number().over(Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id"))

@@ -47,3 +47,8 @@ def test_equals_all_comparisons(spark, odd, monkeypatch):
     assert sorted(map(tuple, got.collect())) == expected(rows, 10)
     assert hard_negatives.hard_negatives(table.limit(0), F.lit(True)).count() == 0
     assert hard_negatives.hard_negatives(table.where("vec_id = 190"), F.lit(True)).count() == 0
+
+
+def test_gathers_no_vectors(spark, small):
+    found = hard_negatives.embedding_negatives(spark, small)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
