@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import parse_event_time
@@ -84,28 +84,43 @@ def near_miss_sweep(logins: DataFrame, thresholds: list[int], windows: list[int]
     of them, so that the exact-time rule stays silent. Settings without a near
     miss come out as zeros.
     """
-    by_second = (logins.select(*ATTEMPT_KEYS, F.unix_seconds(parse_event_time("collecttime")).alias("second"))
-                 .where("second is not null").groupBy(*ATTEMPT_KEYS, "second").agg(F.count(F.lit(1)).alias("n")))
-    alike = Window.partitionBy(*ATTEMPT_KEYS).orderBy("second")
-    ahead = [F.struct(F.lit(w).alias("window_seconds"),
-                      F.sum("n").over(alike.rangeBetween(0, w - 1)).alias("total"),
-                      F.max("second").over(alike.rangeBetween(0, w - 1)).alias("until")) for w in windows]
-    spans = (by_second.select(*ATTEMPT_KEYS, "second", "n", F.array(*ahead).alias("ahead"))
-             .select(*ATTEMPT_KEYS, "second", "n", F.inline("ahead"))
-             .select("*", F.explode(F.array(*map(F.lit, thresholds))).alias("threshold")))
+    # Two 64-bit hashes stand for the fields of alike attempts. Hashing skips NULLs, so their places are hashed too.
+    fields = [*ATTEMPT_KEYS, *(F.col(k).isNull() for k in ATTEMPT_KEYS)]
+    alike = Window.partitionBy("a", "b").orderBy("second")
+    so_far = alike.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seconds = (logins.select(F.xxhash64(*fields).alias("a"), F.xxhash64(F.lit(1), *fields).alias("b"),
+                             F.unix_seconds(parse_event_time("collecttime")).alias("second"))
+               .where("second is not null").groupBy("a", "b", "second").agg(F.count(F.lit(1)).alias("n")))
+    seconds = seconds.select(
+        "a", "b", "second", F.lead("second").over(alike).alias("next"),
+        F.sum("n").over(so_far).alias("sum"), (F.sum("n").over(so_far) - F.col("n")).alias("sum_before"),
+        F.count_if(F.col("n") > per_second).over(so_far).alias("loud"),
+        F.count_if(F.col("n") > per_second).over(alike.rowsBetween(Window.unboundedPreceding, -1)).alias("loud_before"),
+        *(F.sum("n").over(alike.rangeBetween(0, w - 1)).alias(f"total_{w}") for w in windows),
+        *(F.max("second").over(alike.rangeBetween(0, w - 1)).alias(f"until_{w}") for w in windows))
+    # All settings share one order of the seconds. A burst's figures are differences of running totals.
+    settings = [(t, w) for t in thresholds for w in windows]
+    reach = {(t, w): F.max(F.when(F.col(f"total_{w}") > t, F.col(f"until_{w}"))) for t, w in settings}
+    seconds = seconds.select(
+        "*", *(r.over(so_far).alias(f"reach_{t}_{w}") for (t, w), r in reach.items()),
+        *(r.over(alike.rowsBetween(Window.unboundedPreceding, -1)).alias(f"reached_{t}_{w}") for (t, w), r in reach.items()))
+
+    def at_start(t: int, w: int, total: str) -> Column:
+        """A running total before the latest burst began; running totals never fall."""
+        opens = (F.col(f"total_{w}") > t) & F.coalesce(F.col(f"reached_{t}_{w}") < F.col("second"), F.lit(True))
+        return F.max(F.when(opens, F.col(total))).over(so_far)
+
+    def ends(t: int, w: int) -> Column:
+        reach = F.col(f"reach_{t}_{w}")
+        return (reach >= F.col("second")) & F.coalesce(reach < F.col("next"), F.lit(True))
+
+    bursts = seconds.select(F.array(*(
+        F.when(ends(t, w), F.struct(F.lit(t).alias("threshold"), F.lit(w).alias("window_seconds"),
+                                    (F.col("sum") - at_start(t, w, "sum_before")).alias("attempts"),
+                                    (F.col("loud") - at_start(t, w, "loud_before")).alias("loud")))
+        for t, w in settings)).alias("bursts")).select(F.inline("bursts"))
     setting = ["threshold", "window_seconds"]
-    in_order = Window.partitionBy(*ATTEMPT_KEYS, *setting).orderBy("second")
-    full = F.col("total") > F.col("threshold")
-    reach = F.max(F.when(full, F.col("until")))
-    bursts = (spans.select(
-        *ATTEMPT_KEYS, *setting, "second", "n", full.alias("full"),
-        reach.over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("reached"))
-        .withColumn("linked", F.coalesce(F.col("reached") >= F.col("second"), F.lit(False)))
-        .where("full or linked")
-        .withColumn("burst", F.count_if(~F.col("linked")).over(
-            in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy(*ATTEMPT_KEYS, *setting, "burst").agg(F.max("n").alias("peak"), F.sum("n").alias("attempts")))
-    found = (bursts.where(F.col("peak") <= per_second).groupBy(*setting)
+    found = (bursts.where("loud = 0").groupBy(*setting)
              .agg(F.count(F.lit(1)).alias("near_misses"), F.sum("attempts").alias("attempts")))
     every = logins.sparkSession.createDataFrame([(t, w) for t in thresholds for w in windows],
                                                 "threshold int, window_seconds int")

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -67,6 +68,18 @@ def test_near_miss_sweep_of_no_logins_is_all_zeros(spark):
     assert got == [(2, 10, 0, 0), (3, 10, 0, 0)]
 
 
+def test_near_miss_sweep_sorts_attempts_once(spark):
+    swept = incidents.near_miss_sweep(_logins(spark, []), [2, 3, 4], [10, 60])
+    plan = swept._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Sort \[.*\bsecond#\d+L ASC", plan)) == 1
+
+
+def test_near_miss_sweep_keeps_nulls_apart(spark):
+    # Made-up attempts: the same address once as source and once as target.
+    rows = [(f"2024-05-01 10:00:0{i}", "4625", *(("1.1.1.1", None) if i % 2 else (None, "1.1.1.1"))) for i in range(4)]
+    assert rows_of_spark(incidents.near_miss_sweep(_logins(spark, rows), [2], [10])) == [(2, 10, 0, 0)]
+
+
 def test_success_in_the_second_of_the_attack_does_not_count(spark):
     attack = [("2024-05-01 10:00:00", None, "1.1.1.1", "10.0.0.1")] * 3
     same = [("2024-05-01 10:00:00", "success", "1.1.1.1", "10.0.0.1")]
