@@ -102,7 +102,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     held = usable.groupBy("width", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")).agg(*lists("held"))
     asked = (usable.where("asks").groupBy("width", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(query_blocks)).alias("part"))
              .agg(*lists("query")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    found = (asked.join(held, ["width", "block"]).select("query_ids", "query_v", "held_ids", "held_v")
+    # Blocks of vectors look small to the planner, which would gather all of them to broadcast them.
+    found = (asked.join(held.hint("merge"), ["width", "block"]).select("query_ids", "query_v", "held_ids", "held_v")
              .mapInArrow(_search_blocks(k), "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

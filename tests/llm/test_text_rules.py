@@ -83,6 +83,11 @@ def test_top_k_equals_all_products(spark, odd):
     assert top_k.top_k(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_top_k_gathers_no_vectors(spark, small):
+    found = top_k.nearest_vectors(spark, small)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_search_of_skewed_values():
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(5000, 3)) ** 5
