@@ -72,6 +72,21 @@ def test_stopped_compaction_changes_nothing(spark, filled, monkeypatch, step):
     assert rows(filled) == before and files(filled)["2024/5/1/9"] == 1
 
 
+def test_compaction_shuffles_rows_once(spark, filled, monkeypatch):
+    plans, write = [], filled.write
+
+    def keep_plan(rows, batch):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, batch)
+    monkeypatch.setattr(filled, "write", keep_plan)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # the table counts as large
+    try:
+        tables.compact_attacks(filled)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+
+
 def test_two_jobs_cannot_replace_the_same_rows(spark, filled):
     changes = len(filled.replacements())
     tables.compact_attacks(filled)
