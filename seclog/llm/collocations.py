@@ -37,8 +37,8 @@ UNKNOWN = "und"
 NUMBERED = 1 << 20
 #: Windows that begin with two of this many most common words are spread by their last two words.
 HOT = 1024
-#: Bytes of text handled at a time.
-STRETCH = 1 << 22
+#: Bytes of text handled at a time. Its words take about 50 times as much memory.
+STRETCH = 1 << 20
 
 _BLANK, _BREAK = 1, 2
 _KIND = np.zeros(256, np.uint8)

@@ -1,6 +1,8 @@
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from seclog.llm import collocations, corpus
@@ -48,3 +50,13 @@ def test_tables(spark, odd):
     got = collocations.corpus_collocations(spark, odd)
     assert sorted(map(tuple, got.collect())) == expected([(r.lang, r.text) for r in docs.collect()])
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_words_are_counted_in_little_memory():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 64, "text": ["a few short words of text " * 5000] * 64})
+    tracemalloc.start()
+    for _ in collocations._count_words(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
