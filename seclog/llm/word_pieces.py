@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding as relational steps.
 
-Every distinct word is cut into substrings of bounded length, which are joined to
+Every word is cut into substrings of bounded length, which are joined to
 the piece table; what joins are the edges of the word's lattice. The edges are
 grouped by word, and a fold over them in order of their ends keeps the best path to each
-position (Viterbi). The piece table, which is as large as the vocabulary, is broadcast.
+position (Viterbi). The piece table, which is as large as the vocabulary, is broadcast,
+and so are the encodings of common words, which are made once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ STRETCH = 64
 MAX_PIECES = 1_000_000
 #: Distinct words in a partition; their lattices are held in memory at the same time.
 WORDS_PER_TASK = 20_000
+#: Characters of the texts in a partition. The lattices of their rare words are held in memory together.
+TEXT_PER_TASK = 4_000_000
+#: Characters of the texts on which common words are counted, and how often a common word occurs there.
+COUNTED = 200_000_000
+COMMON = 3
 #: Log probability of a byte of a character that no piece holds.
 BYTE_SCORE = -20.0
 
@@ -65,12 +71,13 @@ def distinct_words(docs: DataFrame) -> DataFrame:
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``key``, ``occurrences`` and ``ids``, the most probable cut of each distinct word, whatever its length.
+    """``key`` and ``ids``, the most probable cut of each word, whatever its length.
 
-    ``words`` has ``word`` and ``occurrences``; ``key`` is the word's :func:`word_key`. Of equally
-    probable cuts the one with the longer last piece counts. Characters outside the vocabulary
-    become their bytes. NULL and empty words are left out.
+    ``key`` is the word's :func:`word_key`. The other columns of ``words`` are kept; rows equal in
+    all of them count once. Of equally probable cuts the one with the longer last piece counts.
+    Characters outside the vocabulary become their bytes. NULL and empty words are left out.
     """
+    kept = ["key", *(c for c in words.columns if c != "word")]
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     first_byte = pieces.where("byte = 0").first().id
     table = F.broadcast(pieces.where("piece is not null").select("piece", "id", "score"))
@@ -81,15 +88,15 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
                     F.coalesce("score", F.length(as_bytes) / 2 * BYTE_SCORE).alias("score"),
                     F.when(F.col("id").isNotNull(), F.array("id")).otherwise(byte_ids).alias("ids"))
     stretches = (words.where("word != ''").withColumn("key", word_key(F.col("word")))
-                 .select("key", "occurrences", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1, F.lit(STRETCH))).alias("from"))
-                 .select("key", "occurrences", "from", F.col("word").substr(F.col("from") + 1, F.lit(STRETCH + longest - 1)).alias("part"),
+                 .select(*kept, "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1, F.lit(STRETCH))).alias("from"))
+                 .select(*kept, "from", F.col("word").substr(F.col("from") + 1, F.lit(STRETCH + longest - 1)).alias("part"),
                          F.least(F.lit(STRETCH), F.length("word") - F.col("from")).alias("starts")))
     spans = (stretches.select("*", F.explode(F.sequence(F.lit(0), F.col("starts") - 1)).alias("start"))
              .select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.length("part")))).alias("end"))
-             .select("key", "occurrences", "from", "start", "end",
+             .select(*kept, "from", "start", "end",
                      F.col("part").substr(F.col("start") + 1, F.col("end") - F.col("start")).alias("piece")))
     lattice = (spans.join(table, "piece", "left").where("id is not null or end = start + 1")
-               .groupBy("key", "occurrences").agg(F.sort_array(F.collect_list(edge)).alias("edges")))
+               .groupBy(*kept).agg(F.sort_array(F.collect_list(edge)).alias("edges")))
     path = "array<struct<score: double, at: int, ids: array<int>>>"
     start = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("at"), F.array().cast("array<int>").alias("ids"))).cast(path)
 
@@ -103,28 +110,44 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
                 .when(before["score"] + e["score"] > last["score"], F.concat(F.slice(best, 1, F.size(best) - 1), way))
                 .otherwise(best).cast(path))
 
-    return lattice.select("key", "occurrences", F.aggregate(
+    return lattice.select(*kept, F.aggregate(
         "edges", start, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
+def common_words(source: DataFrame, characters: int) -> DataFrame:
+    """``word`` and ``occurrences`` of the words that are worth encoding once for all documents.
+
+    They are counted on a part of the documents of about ``COUNTED`` characters, so that the table
+    can be broadcast however large the corpus is. Words that it lacks are encoded where they occur.
+    """
+    part = F.pmod(F.xxhash64("text"), F.lit(characters // COUNTED + 1)) == 0
+    return distinct_words(source.where(part)).where((F.col("occurrences") >= COMMON) & (F.length("word") <= STRETCH))
+
+
 def encode_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``doc_id`` and ``ids`` of whole texts, by looking up each word's encoding.
+    """``doc_id`` and ``ids`` of whole texts.
 
-    Shuffles the words of the corpus, except for the most frequent ones; where only the distinct
-    words matter use :func:`encode_words`. A NULL or empty text has no ids. Repeated rows come out
-    as often as they came in, and rows that share only their ``doc_id`` each keep their own text.
+    Only the texts are shuffled, once: a document's words are encoded and put together again in the
+    same task. A NULL or empty text has no ids. Repeated rows come out as often as they came in, and
+    rows that share only their ``doc_id`` each keep their own text.
     """
-    source = corpus.texts(docs).withColumn("version", F.xxhash64("text"))
-    words = corpus.stored(distinct_words(docs), "words")
+    source = corpus.texts(docs)
+    characters = source.agg(F.sum(F.length("text"))).first()[0] or 0
+    words = corpus.stored(common_words(source, characters), "common-words")
     words = words.repartition(words.count() // WORDS_PER_TASK + 1, word_key(F.col("word")))
-    encoded = corpus.stored(encode_words(words, pieces), "encoded-words")
-    placed = (source.where("text != ''").select("doc_id", "version", F.posexplode(F.split("text", " ", -1)).alias("at", "chunk"))
-              .select("doc_id", "version", "at", word_key(F.concat(F.lit(" "), "chunk")).alias("key")))
+    common = corpus.stored(encode_words(words, pieces).select(F.col("key").alias("word"), "ids"), "encoded-words")
+    # One column names a row, so that both uses of the shuffled texts have the same plan and share it.
+    dealt = (source.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("row"), "text")
+             .repartition(characters // TEXT_PER_TASK + 1, "row"))
+    placed = (dealt.where("text != ''").select("row", F.posexplode(F.split("text", " ", -1)).alias("at", "chunk"))
+              .select("row", "at", F.concat(F.lit(" "), "chunk").alias("word")))
+    known = placed.join(F.broadcast(common), "word").select("row", "at", "ids")
+    rest = encode_words(placed.join(F.broadcast(common.select("word")), "word", "left_anti"), pieces).select("row", "at", "ids")
     # A set, so that the words of repeated rows count once.
-    ids = (corpus.lookup(placed, encoded, "key", "occurrences").groupBy("doc_id", "version")
-           .agg(F.flatten(F.transform(F.sort_array(F.collect_set(F.struct("at", "ids"))), lambda x: x["ids"])).alias("ids")))
-    return source.select("doc_id", "version").join(ids, ["doc_id", "version"], "left").select(
-        "doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    ids = known.unionByName(rest).groupBy("row").agg(F.flatten(F.transform(
+        F.sort_array(F.collect_set(F.struct("at", "ids"))), lambda x: x["ids"])).alias("ids"))
+    return ids.join(dealt.select("row"), "row", "right").select(
+        "row.doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
 
 
 def decode_documents(encoded: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -162,3 +162,16 @@ def test_repeated_rows_keep_their_own_text(spark, pieces):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = word_pieces.decode_documents(word_pieces.encode_documents(docs, pieces), pieces).collect()
     assert sorted((r.doc_id, r.decoded) for r in got) == sorted((i, t or "") for i, t in rows)
+
+
+def test_words_are_encoded_where_their_text_lies(spark, pieces, monkeypatch):
+    """No word leaves its document's task, and common and rare words get the same ids."""
+    # Made up for the test.
+    docs = spark.createDataFrame([(i, f"the same words and zzxq{i} once " + "long" * (i % 3 * 20)) for i in range(40)], "doc_id long, text string")
+    monkeypatch.setattr(word_pieces, "TEXT_PER_TASK", 500)
+    encoded = word_pieces.encode_documents(docs, pieces)
+    assert "ENSURE_REQUIREMENTS" not in encoded._jdf.queryExecution().executedPlan().toString()
+    mixed = {r.doc_id: r.ids for r in encoded.collect()}
+    assert "ReusedExchange" in encoded._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(word_pieces, "COMMON", 1000)
+    assert len(mixed) == 40 and mixed == {r.doc_id: r.ids for r in word_pieces.encode_documents(docs, pieces).collect()}
