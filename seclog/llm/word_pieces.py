@@ -1,34 +1,35 @@
-"""SentencePiece encoding and decoding as relational steps.
+"""SentencePiece encoding and decoding of whole documents.
 
-Every word is cut into substrings of bounded length, which are joined to
-the piece table; what joins are the edges of the word's lattice. The edges are
-grouped by word, and a fold over them in order of their ends keeps the best path to each
-position (Viterbi). The piece table, which is as large as the vocabulary, is broadcast,
-and so are the encodings of common words, which are made once.
+The pieces that occur in a word are the edges of its lattice. The best path to each position
+is kept while the lattice is walked from left to right (Viterbi). No piece reaches across a
+space, so a text's ids are those of its words in a row. Every task encodes the documents that it
+reads: neither texts nor words are shuffled, and nothing is stored.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import os
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seclog.llm import corpus
+from seclog.llm import corpus, tokens
 
 MODEL = "piece_bpe_32k.model"
-#: Characters of a word whose substrings are made at a time. Longer words are named by their hash.
+#: Longest word that is its own name; longer words are named by their hash.
 STRETCH = 64
-#: Largest vocabulary that is broadcast.
+#: Largest vocabulary that is sent to every task.
 MAX_PIECES = 1_000_000
-#: Distinct words in a partition; their lattices are held in memory at the same time.
-WORDS_PER_TASK = 20_000
-#: Characters of the texts in a partition. The lattices of their rare words are held in memory together.
-TEXT_PER_TASK = 4_000_000
-#: Characters of the texts on which common words are counted, and how often a common word occurs there.
-COUNTED = 200_000_000
-COMMON = 3
+#: Words whose ids a Python worker remembers (about 120 MB). Beyond that it forgets the half
+#: that it met last; frequent words are met early and stay.
+REMEMBERED = 800_000
 #: Log probability of a byte of a character that no piece holds.
 BYTE_SCORE = -20.0
 
@@ -44,7 +45,7 @@ def read_pieces(spark: SparkSession, path: str | None = None) -> DataFrame:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
     if len(model) > MAX_PIECES:
-        raise ValueError(f"{len(model)} pieces; at most {MAX_PIECES} can be broadcast")
+        raise ValueError(f"{len(model)} pieces; at most {MAX_PIECES} can be sent to every task")
     rows = []
     for i in range(len(model)):
         piece, score = model.id_to_piece(i), model.get_score(i)
@@ -60,14 +61,93 @@ def word_key(word: Column) -> Column:
     return F.when(F.length(word) <= STRETCH, word).otherwise(F.sha2(word, 256))
 
 
-def distinct_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``occurrences`` over all texts; a word starts with the space before it.
+class WordPieces(dict):
+    """The ids of words that have a space before them, as little-endian signed 32-bit integers.
 
-    The first word of a text gets a space too, as the model was trained.
+    A new word is cut when it is looked up.
     """
-    return (corpus.texts(docs).where("text != ''").select(F.explode(F.split("text", " ", -1)).alias("chunk"))
-            .groupBy("chunk").agg(F.count("*").alias("occurrences"))
-            .select(F.concat(F.lit(" "), "chunk").alias("word"), "occurrences"))
+
+    def __init__(self, pieces: list[tuple[str, int, float]], first_byte: int):
+        super().__init__()
+        self._first_byte = first_byte
+        # For each character that can follow: the piece's score and ids, and what can follow then.
+        # A beginning that is no piece itself leads on to longer pieces, but never counts.
+        self._pieces: dict[str, tuple] = {}
+        for piece, i, score in sorted(pieces):
+            after = self._pieces
+            for char in piece[:-1]:
+                after = after.setdefault(char, (-math.inf, b"", {}) if after is not self._pieces else self._as_bytes(char))[2]
+            after[piece[-1]] = score, np.array([i], "<i4").tobytes(), {}
+
+    def _as_bytes(self, char: str) -> tuple:
+        """A character that is no piece stands for its bytes."""
+        ids = np.frombuffer(char.encode(), np.uint8) + np.array(self._first_byte, "<i4")
+        return len(ids) * BYTE_SCORE, ids.tobytes(), {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.cut(" " + word)
+        return ids
+
+    def cut(self, word: str) -> bytes:
+        """The best path through a word; of equally probable ones that with the longer last piece."""
+        best, came, pieces = [0.0] + [-math.inf] * len(word), [(0, b"")] * (len(word) + 1), self._pieces
+        for start, char in enumerate(word):
+            if char not in pieces:
+                pieces[char] = self._as_bytes(char)
+            before, after, end = best[start], pieces, start
+            while char in after:
+                score, ids, after = after[char]
+                end += 1
+                if before + score > best[end]:
+                    best[end] = before + score
+                    came[end] = start, ids
+                if not after or end == len(word):
+                    break
+                char = word[end]
+        path, end = [], len(word)
+        while end:
+            end, ids = came[end]
+            path.append(ids)
+        path.reverse()
+        return b"".join(path)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text; a space belongs to the word after it."""
+        if len(self) > REMEMBERED:
+            for word in list(islice(self, REMEMBERED // 2, None)):
+                del self[word]
+        first, *words = text.split(" ")
+        return self.cut(first) + b"".join(map(self.__getitem__, words))
+
+
+def vocabulary(pieces: DataFrame) -> str:
+    """The piece table as it is sent with the tasks."""
+    table = pieces.collect()
+    return json.dumps([[(r.piece, r.id, r.score) for r in table if r.piece is not None],
+                       next(r.id for r in table if r.byte == 0)])
+
+
+@lru_cache(2)
+def word_ids(table: str) -> WordPieces:
+    """This Python worker's words for a vocabulary, kept from task to task."""
+    return WordPieces(*json.loads(table))
+
+
+def with_ids(rows: DataFrame, text: str, pieces: DataFrame) -> DataFrame:
+    """``rows`` with the piece ids of the column ``text`` in its place, as ``ids``; nothing is shuffled."""
+    table, kept = vocabulary(pieces), rows.drop(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ids(table)
+        for batch in batches:
+            for start, texts in tokens.slices(batch.column(batch.num_columns - 1)):
+                ids = [words.encode(t) for t in texts]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.slice(start, len(texts)) for c in batch.columns[:-1]), lists], names=[*batch.schema.names[:-1], "ids"])
+
+    return rows.select(*kept.columns, text).mapInArrow(run, kept.withColumn("ids", F.array().cast("array<int>")).schema)
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -77,77 +157,19 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     all of them count once. Of equally probable cuts the one with the longer last piece counts.
     Characters outside the vocabulary become their bytes. NULL and empty words are left out.
     """
-    kept = ["key", *(c for c in words.columns if c != "word")]
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    first_byte = pieces.where("byte = 0").first().id
-    table = F.broadcast(pieces.where("piece is not null").select("piece", "id", "score"))
-    as_bytes = F.hex(F.encode("piece", "UTF-8"))
-    byte_ids = F.transform(F.sequence(F.lit(1), F.length(as_bytes) - 1, F.lit(2)), lambda at: (
-        F.conv(as_bytes.substr(at, F.lit(2)), 16, 10).cast("int") + first_byte))
-    edge = F.struct((F.col("from") + F.col("end")).alias("end"), (F.col("from") + F.col("start")).alias("start"),
-                    F.coalesce("score", F.length(as_bytes) / 2 * BYTE_SCORE).alias("score"),
-                    F.when(F.col("id").isNotNull(), F.array("id")).otherwise(byte_ids).alias("ids"))
-    stretches = (words.where("word != ''").withColumn("key", word_key(F.col("word")))
-                 .select(*kept, "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1, F.lit(STRETCH))).alias("from"))
-                 .select(*kept, "from", F.col("word").substr(F.col("from") + 1, F.lit(STRETCH + longest - 1)).alias("part"),
-                         F.least(F.lit(STRETCH), F.length("word") - F.col("from")).alias("starts")))
-    spans = (stretches.select("*", F.explode(F.sequence(F.lit(0), F.col("starts") - 1)).alias("start"))
-             .select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.length("part")))).alias("end"))
-             .select(*kept, "from", "start", "end",
-                     F.col("part").substr(F.col("start") + 1, F.col("end") - F.col("start")).alias("piece")))
-    lattice = (spans.join(table, "piece", "left").where("id is not null or end = start + 1")
-               .groupBy(*kept).agg(F.sort_array(F.collect_list(edge)).alias("edges")))
-    path = "array<struct<score: double, at: int, ids: array<int>>>"
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("at"), F.array().cast("array<int>").alias("ids"))).cast(path)
-
-    def extend(best: Column, e: Column) -> Column:
-        """``best`` holds the best paths to the last positions, as far back as a piece can reach."""
-        last = F.element_at(best, -1)
-        before = F.element_at(best, e["start"] - last["at"] - 1)
-        way = F.array(F.struct((before["score"] + e["score"]).alias("score"), e["end"].alias("at"),
-                               F.concat(before["ids"], e["ids"]).alias("ids")))
-        return (F.when(e["end"] > last["at"], F.concat(F.slice(best, F.greatest(F.size(best) - longest + 1, F.lit(1)), longest), way))
-                .when(before["score"] + e["score"] > last["score"], F.concat(F.slice(best, 1, F.size(best) - 1), way))
-                .otherwise(best).cast(path))
-
-    return lattice.select(*kept, F.aggregate(
-        "edges", start, extend, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
-
-
-def common_words(source: DataFrame, characters: int) -> DataFrame:
-    """``word`` and ``occurrences`` of the words that are worth encoding once for all documents.
-
-    They are counted on a part of the documents of about ``COUNTED`` characters, so that the table
-    can be broadcast however large the corpus is. Words that it lacks are encoded where they occur.
-    """
-    part = F.pmod(F.xxhash64("text"), F.lit(characters // COUNTED + 1)) == 0
-    return distinct_words(source.where(part)).where((F.col("occurrences") >= COMMON) & (F.length("word") <= STRETCH))
+    return with_ids(words.where("word != ''").select(
+        word_key(F.col("word")).alias("key"), *words.columns).distinct(), "word", pieces)
 
 
 def encode_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """``doc_id`` and ``ids`` of whole texts.
 
-    Only the texts are shuffled, once: a document's words are encoded and put together again in the
-    same task. A NULL or empty text has no ids. Repeated rows come out as often as they came in, and
-    rows that share only their ``doc_id`` each keep their own text.
+    The first word of a text gets a space too, as the model was trained. A NULL or empty text has
+    no ids. Repeated rows come out as often as they came in, and rows that share only their
+    ``doc_id`` each keep their own text.
     """
-    source = corpus.texts(docs)
-    characters = source.agg(F.sum(F.length("text"))).first()[0] or 0
-    words = corpus.stored(common_words(source, characters), "common-words")
-    words = words.repartition(words.count() // WORDS_PER_TASK + 1, word_key(F.col("word")))
-    common = corpus.stored(encode_words(words, pieces).select(F.col("key").alias("word"), "ids"), "encoded-words")
-    # One column names a row, so that both uses of the shuffled texts have the same plan and share it.
-    dealt = (source.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("row"), "text")
-             .repartition(characters // TEXT_PER_TASK + 1, "row"))
-    placed = (dealt.where("text != ''").select("row", F.posexplode(F.split("text", " ", -1)).alias("at", "chunk"))
-              .select("row", "at", F.concat(F.lit(" "), "chunk").alias("word")))
-    known = placed.join(F.broadcast(common), "word").select("row", "at", "ids")
-    rest = encode_words(placed.join(F.broadcast(common.select("word")), "word", "left_anti"), pieces).select("row", "at", "ids")
-    # A set, so that the words of repeated rows count once.
-    ids = known.unionByName(rest).groupBy("row").agg(F.flatten(F.transform(
-        F.sort_array(F.collect_set(F.struct("at", "ids"))), lambda x: x["ids"])).alias("ids"))
-    return ids.join(dealt.select("row"), "row", "right").select(
-        "row.doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
+    return with_ids(corpus.texts(docs).select("doc_id", spaced.alias("text")), "text", pieces)
 
 
 def decode_documents(encoded: DataFrame, pieces: DataFrame) -> DataFrame:

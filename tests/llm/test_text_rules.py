@@ -165,13 +165,19 @@ def test_repeated_rows_keep_their_own_text(spark, pieces):
 
 
 def test_words_are_encoded_where_their_text_lies(spark, pieces, monkeypatch):
-    """No word leaves its document's task, and common and rare words get the same ids."""
+    """No text or word leaves its task, and common, rare and forgotten words get the same ids."""
     # Made up for the test.
     docs = spark.createDataFrame([(i, f"the same words and zzxq{i} once " + "long" * (i % 3 * 20)) for i in range(40)], "doc_id long, text string")
-    monkeypatch.setattr(word_pieces, "TEXT_PER_TASK", 500)
     encoded = word_pieces.encode_documents(docs, pieces)
-    assert "ENSURE_REQUIREMENTS" not in encoded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
     mixed = {r.doc_id: r.ids for r in encoded.collect()}
-    assert "ReusedExchange" in encoded._jdf.queryExecution().executedPlan().toString()
-    monkeypatch.setattr(word_pieces, "COMMON", 1000)
-    assert len(mixed) == 40 and mixed == {r.doc_id: r.ids for r in word_pieces.encode_documents(docs, pieces).collect()}
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    words = spark.createDataFrame([(i, at, " " + w) for i, t in texts.items() for at, w in enumerate(t.split(" "))], "doc_id long, at int, word string")
+    alone = {}
+    for r in sorted(word_pieces.encode_words(words, pieces).collect(), key=lambda r: (r.doc_id, r.at)):
+        alone.setdefault(r.doc_id, []).extend(r.ids)
+    assert len(mixed) == 40 and mixed == alone
+    monkeypatch.setattr(word_pieces, "REMEMBERED", 4)
+    forgetful = word_pieces.word_ids(word_pieces.vocabulary(pieces))
+    assert mixed == {i: np.frombuffer(forgetful.encode(" " + t), "<i4").tolist() for i, t in texts.items()}
+    assert len(forgetful) < 15
