op5_top_k: let queries read the sorted lists together

Symptom: finding the nearest vectors took 1559 CPU seconds per GB of input, most of it in Python.
Evidence: each query read the sorted lists by itself, removed repeats among the entries and scored the vectors it met one query at a time (about 6 ms a query and block; Python CPU 1356 s per GB).
Fix: 32 queries now read the lists in step, and each vector that one of them meets is scored for all 32 with one matrix product. Lists, stopping bound and tie rule are the same.
Effect: at 0.6 GB of input CPU 226 -> 132 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8198 -> 591 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 640 -> 36 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 160 -> 152 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,8 +1,9 @@
 """Exact nearest vectors by inner product, with Fagin's threshold algorithm.
 
 Vectors are dealt into blocks of bounded size. Within a block every dimension has a
-list sorted by value. A query reads all lists from its better end in step, scores
-each vector it meets, and stops once no unseen vector can beat its k-th best.
+list sorted by value. A few queries at a time read all lists from their better ends in
+step, score each vector they meet with one matrix product, and stop once no unseen
+vector can beat the k-th best of any of them.
 Query blocks are sent to every block of vectors, and the block results merged.
 """
 
@@ -23,37 +24,47 @@ SCALE = 256
 BLOCK, QUERY_BLOCK = 8192, 2048
 #: Entries read from each list before the bound is first tested; their number then doubles.
 STRIDE = 16
+#: Queries that read the lists together.
+TOGETHER = 32
 
 
-def search(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, order: np.ndarray,
-           k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k best (ids, scores) of a block; ``order`` sorts each column of ``vectors``."""
-    n = len(vectors)
-    used = np.flatnonzero(query)
-    weight = query[used]
-    seen = ids == own
-    met, scores, depth = [], [], 0
-    while depth < n:
-        stop = min(n, depth + max(STRIDE, depth)) if len(used) else n
-        rows = np.arange(depth, stop)
-        if len(used):
-            at = np.where(weight > 0, order[n - 1 - rows][:, used], order[rows][:, used])
-            fresh = np.unique(at[~seen[at]])
-        else:
-            fresh = np.flatnonzero(~seen)
-        seen[fresh] = True
-        met.append(fresh)
-        scores.append(vectors[fresh] @ query)
-        depth = stop
-        if len(used) and sum(map(len, met)) >= k:
-            bound = weight @ vectors[at[-1], used]
-            if np.partition(np.concatenate(scores), -k)[-k] > bound:
-                break
-        if seen.all():
+def search(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, order: np.ndarray,
+           k: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The k best (ids, scores) of a block for one query or for each row of ``queries``, query after query.
+
+    ``order`` sorts each column of ``vectors``; ``own`` has the queries' own ids, which are left out.
+    The queries read the lists together, and a vector that one of them meets is scored for all.
+    """
+    queries, own, n = np.atleast_2d(queries), np.atleast_1d(own), len(vectors)
+    falling, rising = (queries > 0).any(0), (queries < 0).any(0)
+    unseen = np.ones(n, bool)
+    # One more than k, as a query may meet itself.
+    best = np.empty((len(queries), 0), vectors.dtype)
+    found, depth = [], 0
+    while unseen.any():
+        stop = min(n, depth + max(STRIDE, depth)) if queries.any() else n
+        fresh = np.full(n, stop == n)
+        fresh[order[n - stop:n - depth, falling]] = True
+        fresh[order[depth:stop, rising]] = True
+        fresh = np.flatnonzero(fresh & unseen)
+        unseen[fresh] = False
+        scores = queries @ vectors[fresh].T
+        best = np.hstack([best, scores])
+        if best.shape[1] > k:
+            best = np.partition(best, -k - 1)[:, -k - 1:]
+        row, at = np.nonzero(scores >= best.min(1, keepdims=True))
+        found.append((row, ids[fresh[at]], scores[row, at]))
+        low, high = np.take_along_axis(vectors, order[[stop - 1, n - stop]], 0)
+        bound = np.where(queries > 0, queries * high, queries * low).sum(1)
+        if best.shape[1] > k and (best.min(1) > bound).all():
             break
-    met, scores = np.concatenate(met), np.concatenate(scores)
-    best = np.lexsort((ids[met], -scores))[:k]
-    return ids[met[best]], scores[best]
+        depth = stop
+    row, near, scores = map(np.concatenate, zip(*found))
+    ranked = np.lexsort((near, -scores, row))
+    ranked = ranked[near[ranked] != own[row[ranked]]]
+    place = np.arange(len(ranked)) - np.searchsorted(row[ranked], row[ranked])
+    ranked = ranked[place < k]
+    return near[ranked], scores[ranked]
 
 
 def _matrix(column: pa.Array, row: int) -> np.ndarray:
@@ -71,11 +82,12 @@ def _search_blocks(k: int):
                 if vectors.shape[1] * float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) < 2**53:
                     queries, vectors = queries.astype(float), vectors.astype(float)
                 order = np.argsort(vectors, axis=0, kind="stable")
-                found = [search(q, vectors, ids, order, k, own) for q, own in zip(queries, query_ids)]
+                found = [search(queries[i:i + TOGETHER], vectors, ids, order, k, query_ids[i:i + TOGETHER])
+                         for i in range(0, len(queries), TOGETHER)]
+                near, scores = map(np.concatenate, zip(*found))
+                others = len(ids) - np.isin(query_ids, ids)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query_ids, [len(f[0]) for f in found])),
-                     pa.array(np.concatenate([f[0] for f in found])),
-                     pa.array(np.concatenate([f[1] for f in found]).astype(np.int64))],
+                    [pa.array(np.repeat(query_ids, np.minimum(k, others))), pa.array(near), pa.array(scores.astype(np.int64))],
                     names=["query_id", "vec_id", "score"])
     return run
 

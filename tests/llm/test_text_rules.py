@@ -96,6 +96,27 @@ def test_search_of_skewed_values():
     assert scores.tolist() == sorted((vectors @ [1.0, 2.0, 0.0]).tolist(), reverse=True)[:5]
 
 
+def test_queries_that_search_together_find_what_each_finds_alone():
+    rng = np.random.default_rng(2)
+    vectors, ids = rng.integers(-3, 4, (300, 4)), rng.permutation(300)
+    queries, own = np.vstack([vectors[:20], np.zeros((1, 4), int)]), np.append(ids[:20], -1)
+    near, scores = top_k.search(queries, vectors, ids, np.argsort(vectors, axis=0), 5, own)
+    want = [x for q, i in zip(queries, own) for x in sorted((-int(v @ q), j) for v, j in zip(vectors, ids) if j != i)[:5]]
+    assert list(zip(-scores, near)) == want
+
+
+def test_top_k_of_repeated_and_unnamed_rows(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    monkeypatch.setattr(top_k, "BLOCK", 10)
+    rows = [(i, [float(i % 7), 1.0]) for i in range(40)]
+    table = spark.createDataFrame(rows + rows[:20] + [(None, [9.0, 9.0])], "vec_id long, embedding array<float>")
+    want = []
+    for i, v in rows[::10]:
+        scored = sorted((-65536 * int(v[0] * x + y), j) for j, (x, y) in rows if j != i)[:5]
+        want += [(i, rank, j, -s) for rank, (s, j) in enumerate(scored, 1)]
+    assert sorted(map(tuple, top_k.top_k(table, F.col("vec_id") % 10 == 0).collect())) == want
+
+
 def test_longest_match_counts(spark, small):
     text = tokens.vocabulary()
     letters = token_counts.byte_letters()
