attack_incidents: count incidents within one time slot where the join leaves them

Symptom: grouping attacks into incidents shuffled 397 MB for 80 MB of input.
Evidence: 171 MB came from three distinct counts per incident. They copied each row four times and shuffled twice, also for the many incidents that lie within one time slot.
Fix: the join already needs the rows of each slot together, so incidents within one slot are now counted there. Only longer incidents go through the distinct counts, which stay spread over all tasks for a busy source. Both parts share one shuffle of the slots.
Effect: at 1 GB of input CPU 1081 -> 1080 s, shuffle 4.32 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 36 -> 42 s, peak JVM execution memory of a task 789 -> 856 MB; at 6 GB of input CPU 5229 -> 5158 s, shuffle 26.42 -> 17.61 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 6.01 GB, longest task 81 -> 79 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 992 -> 1047 s, shuffle 3.98 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 688 -> 805 MB.

@@ -32,21 +32,37 @@ def incidents(slots: DataFrame, gap_seconds: int) -> DataFrame:
 
     ``slots`` comes from :func:`incident_slots` with the same gap. The ordered step
     sees one row per source and slot, so its size follows the time covered and not
-    the number of attacks of a busy source.
+    the number of attacks of a busy source. The join with its result needs each slot's
+    rows together. Incidents within one slot are counted right there; only longer ones
+    are shuffled again.
     """
     by_time = Window.partitionBy("src_ip").orderBy("slot")
+    opens = F.col("opens").isNotNull()
     starts = (slots.groupBy("src_ip", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
               .withColumn("before", F.lag("last").over(by_time))
               .withColumn("opens", F.when(F.col("before").isNull() | (F.col("first") - F.col("before") >= gap_seconds),
                                           F.col("first")))
-              .select("src_ip", "slot", F.last("opens", ignorenulls=True).over(by_time).alias("incident")))
-    return (slots.join(starts, ["src_ip", "slot"]).groupBy("src_ip", "incident")
-            .agg(F.max("last").alias("last"), F.sum("n").alias("attacks"),
-                 F.count_distinct("attack_type").alias("attack_types"),
-                 F.count_distinct(F.when(F.col("dst_ip") != "0", F.col("dst_ip"))).alias("targets"),
-                 F.count_distinct("feed").alias("feeds"))
-            .select("src_ip", F.timestamp_seconds("incident").alias("started"),
-                    F.timestamp_seconds("last").alias("ended"), "attacks", "attack_types", "targets", "feeds"))
+              .select("src_ip", "slot", F.last("opens", ignorenulls=True).over(by_time).alias("incident"),
+                      (opens & F.lead(opens, 1, True).over(by_time)).alias("one_slot")))
+    # Both joins below take the same columns in the same order, so that they share one shuffle.
+    slots = slots.select("src_ip", "slot", "last", "n", "attack_type",
+                         F.when(F.col("dst_ip") != "0", F.col("dst_ip")).alias("target"), "feed")
+    totals = [F.max("last").alias("last"), F.sum("n").alias("attacks")]
+    distinct = {"attack_types": "attack_type", "targets": "target", "feeds": "feed"}
+
+    def number(value: str) -> Column:
+        """Numbers the different values within a slot, from 1; NULL has none."""
+        in_slot = Window.partitionBy("src_ip", "slot").orderBy(F.col(value).asc_nulls_last())
+        return F.when(F.col(value).isNotNull(), F.dense_rank().over(in_slot)).cast("long")
+
+    short = (slots.select("src_ip", "slot", "last", "n", *(number(value).alias(name) for name, value in distinct.items()))
+             .join(starts.where("one_slot"), ["src_ip", "slot"]).groupBy("src_ip", "slot", "incident")
+             .agg(*totals, *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in distinct)).drop("slot"))
+    long = (slots.join(starts.where("not one_slot"), ["src_ip", "slot"]).groupBy("src_ip", "incident")
+            .agg(*totals, *(F.count_distinct(value).alias(name) for name, value in distinct.items())))
+    return short.unionByName(long).select(
+        "src_ip", F.timestamp_seconds("incident").alias("started"), F.timestamp_seconds("last").alias("ended"),
+        "attacks", *distinct)
 
 
 def logins_after_brute_force(logins: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -3,6 +3,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from seclog.operators import incidents
 from seclog.operators.bruteforce import ATTEMPT_KEYS
@@ -89,6 +90,38 @@ def test_success_in_the_second_of_the_attack_does_not_count(spark):
     assert (row.attacks, row.successes) == (1, 2)
 
 
+# Made-up attacks: source, minute, type, target, feed.
+ATTACKS = [("a", 1, "xss", "0", "web"), ("a", 2, "xss", "10.0.0.1", "ids"), ("a", 2, "xss", "10.0.0.1", "ids"),
+           ("a", 3, None, None, "ids"), ("a", 65, None, "0", "web"),
+           ("b", 25, "xss", "10.0.0.1", "web"), ("b", 35, "xss", "10.0.0.2", "web"), ("b", 62, None, "10.0.0.1", "ids"),
+           ("b", 92, "scan", "0", "web"), (None, 1, "xss", "0", "web"), ("c", None, "xss", "0", "web")]
+
+
+def _incidents(spark):
+    rows = [(s, None if m is None else m * 60, *rest) for s, m, *rest in ATTACKS]
+    attacks = spark.createDataFrame(rows, "src_ip string, s long, attack_type string, dst_ip string, feed string")
+    attacks = attacks.withColumn("attack_time", F.timestamp_seconds("s"))
+    return incidents.incidents(incidents.incident_slots(attacks, 1800), 1800)
+
+
+def test_incidents_within_a_slot_and_across_slots(spark):
+    minutes = [(F.unix_seconds(c) / 60).cast("int") for c in ("started", "ended")]
+    got = _incidents(spark).select("src_ip", *minutes, "attacks", "attack_types", "targets", "feeds")
+    assert rows_of_spark(got) == [("a", 1, 3, 4, 1, 1, 2), ("a", 65, 65, 1, 0, 0, 1),
+                                  ("b", 25, 62, 3, 1, 2, 2), ("b", 92, 92, 1, 1, 0, 1)]
+
+
+def test_incidents_within_a_slot_are_not_shuffled_after_the_join(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _incidents(spark)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    after_join = plan[plan.index("Union"):].split("SortMergeJoin")[0]
+    assert "HashAggregate" in after_join and "Exchange" not in after_join
+
+
 def test_gap_must_be_positive(spark):
     with pytest.raises(ValueError):
         incidents.incident_slots(spark.range(1), 0)
